@@ -85,7 +85,10 @@ def window_counts(t: FraudThresholds = DEFAULT_THRESHOLDS) -> list[TrailingCount
 
 def with_window_counts(clean: DataFrame, t: FraudThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Clean rows plus ``txn_count_1min`` and ``fail_count_5min`` (one shuffle by account)."""
-    return trailing_counts(clean, window_counts(t), key="account_from", ts="timestamp", bucket_seconds=t.bucket_seconds)
+    split_on = "transaction_date" if "transaction_date" in clean.columns else None
+    return trailing_counts(
+        clean, window_counts(t), key="account_from", ts="timestamp", bucket_seconds=t.bucket_seconds, split_on=split_on
+    )
 
 
 def winning_reason(rules: dict[str, Rule], priority: tuple[str, ...]) -> Column:

@@ -48,8 +48,9 @@ def connected_components(links: DataFrame, src: str, dst: str, max_rounds: int =
 
     ``component_id`` is the smallest account of the component (string order,
     i.e. UTF-8 bytes).  Alternating large-star and small-star rounds converge
-    in a logarithmic number of rounds; the loop stops when a round leaves the
-    edge set unchanged and raises if that has not happened after ``max_rounds``.
+    in a logarithmic number of rounds; the loop stops once the edges form
+    stars around each component's smallest account, and raises if that has not
+    happened after ``max_rounds``.
     """
     pairs = links.select(F.col(src).alias("u"), F.col(dst).alias("v")).where(
         F.col("u").isNotNull() & F.col("v").isNotNull() & (F.col("u") != F.col("v"))
@@ -60,10 +61,10 @@ def connected_components(links: DataFrame, src: str, dst: str, max_rounds: int =
     ).distinct()
     edges = _checkpointed(oriented)
     for _ in range(max_rounds):
-        nxt = _checkpointed(_small_star(_large_star(edges)))
-        changed = not nxt.exceptAll(edges).isEmpty() or not edges.exceptAll(nxt).isEmpty()
-        edges = nxt
-        if not changed:
+        edges = _checkpointed(_small_star(_large_star(edges)))
+        # Converged when every edge points at a root: no edge's target is another edge's source.
+        parents = edges.select(F.col("v").alias("__p")).distinct()
+        if parents.join(edges.select(F.col("u").alias("__p")), "__p", "left_semi").isEmpty():
             break
     else:
         raise RuntimeError("connected components did not converge")

@@ -9,8 +9,11 @@ bucket.  The counts are exact; the context copies are removed afterwards.  The
 extra shuffled volume is about ``lookback / bucket_seconds`` of the input.
 
 Rows with a NULL time are peers of each other within their key and of nothing
-else.  They are counted with a partially aggregated ``groupBy`` and joined back,
-which also stays balanced when one key owns many of them.
+else.  They are counted with a partial aggregate per key and joined back, so a
+key with many undated rows stays balanced too.  The two kinds of rows are
+split on ``split_on``, a column that is NULL exactly when the time is: when it
+is the partition column of a date-partitioned zone, each branch reads only its
+own partition folders and the input is read once in total.
 """
 
 from __future__ import annotations
@@ -46,8 +49,9 @@ def trailing_counts(
     key: str = "account_from",
     ts: str = "timestamp",
     bucket_seconds: int = 3_600,
+    split_on: str | None = None,
 ) -> DataFrame:
-    """Add one ``bigint`` column per ``TrailingCount``, computed in a single shuffle.
+    """Add one ``bigint`` column per ``TrailingCount``, computed in a single shuffle of dated rows.
 
     Frames are RANGE frames over whole epoch seconds: both ends inclusive, the
     row itself, same-second rows and repeated rows all count, and frames cross
@@ -57,26 +61,27 @@ def trailing_counts(
     if bucket_seconds < lookback:
         raise ValueError("bucket_seconds must be at least the longest look-back")
     columns = df.columns
+    split = F.col(split_on or ts)
 
-    dated = df.where(F.col(ts).isNotNull()).withColumn(_EPOCH, epoch_seconds(ts))
+    dated = df.where(split.isNotNull()).withColumn(_EPOCH, epoch_seconds(ts))
     bucket = F.floor(F.col(_EPOCH) / F.lit(bucket_seconds)).cast("long")
     tail_of_bucket = F.col(_EPOCH) >= (bucket + 1) * F.lit(bucket_seconds) - F.lit(lookback)
     copies = F.when(tail_of_bucket, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
-    expanded = (
-        dated.withColumn(_CONTEXT, F.explode(copies))
-        .withColumn(_BUCKET, bucket + F.col(_CONTEXT))
-    )
+    expanded = dated.withColumn(_CONTEXT, F.explode(copies)).withColumn(_BUCKET, bucket + F.col(_CONTEXT))
     frame = Window.partitionBy(key, _BUCKET).orderBy(_EPOCH)
-    windowed = expanded.select(
-        *columns,
-        _CONTEXT,
-        *[F.count(c.measure()).over(frame.rangeBetween(-c.seconds, 0)).alias(c.name) for c in counts],
-    ).where(F.col(_CONTEXT) == 0).drop(_CONTEXT)
+    windowed = (
+        expanded.select(
+            *columns,
+            _CONTEXT,
+            *[F.count(c.measure()).over(frame.rangeBetween(-c.seconds, 0)).alias(c.name) for c in counts],
+        )
+        .where(F.col(_CONTEXT) == 0)
+        .drop(_CONTEXT)
+    )
 
-    undated = df.where(F.col(ts).isNull())
+    undated = df.where(split.isNull())
     per_key = undated.groupBy(F.col(key).alias("__key")).agg(*[F.count(c.measure()).alias(c.name) for c in counts])
     undated_counts = undated.join(per_key, F.col(key).eqNullSafe(F.col("__key")), "left").select(
         *columns, *[c.name for c in counts]
     )
-
     return windowed.unionByName(undated_counts)
