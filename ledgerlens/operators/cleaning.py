@@ -21,9 +21,9 @@ from ledgerlens.schemas import CLEAN_COLUMNS, RAW
 CATEGORY_COLUMNS = ("transaction_type", "channel", "status")
 
 
-def conform_raw(df: DataFrame) -> DataFrame:
-    """Select the ten raw columns, typed as the fixed raw schema."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW.fields])
+def conform_raw(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Select the ten raw columns, typed as the fixed raw schema (plus any ``keep`` columns)."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW.fields], *keep)
 
 
 def drop_incomplete(df: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
@@ -86,6 +86,7 @@ def valid_rows(
     df: DataFrame,
     statuses: Sequence[str] = VALID_STATUSES,
     channels: Sequence[str] = VALID_CHANNELS,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Complete rows that survive every cleaning filter, before time parsing.
 
@@ -93,7 +94,7 @@ def valid_rows(
     normalised values.
     """
     return (
-        conform_raw(df)
+        conform_raw(df, keep)
         .transform(drop_incomplete)
         .transform(round_amount)
         .transform(lower_categories)
@@ -109,16 +110,18 @@ def clean(
     at: dt.datetime | None = None,
     statuses: Sequence[str] = VALID_STATUSES,
     channels: Sequence[str] = VALID_CHANNELS,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """The whole cleaning transform: raw rows in, clean-zone rows out.
 
-    Repeated rows and repeated ids are kept; nothing is trimmed.
+    Repeated rows and repeated ids are kept; nothing is trimmed.  ``keep``
+    names extra columns (such as landing metadata) carried through unchanged.
     """
     return (
-        valid_rows(df, statuses, channels)
+        valid_rows(df, statuses, channels, keep)
         .transform(parse_timestamp)
         .transform(lambda d: add_time_parts(d, at))
-        .select(*CLEAN_COLUMNS)
+        .select(*CLEAN_COLUMNS, *keep)
     )
 
 

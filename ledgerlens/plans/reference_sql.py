@@ -56,8 +56,9 @@ clean AS (
     AND lower(status) IN ('success', 'failed', 'pending') AND lower(channel) IN ('mobile', 'atm', 'web', 'branch')
 )"""
 
-COUNTS_CTE = f"""{CLEAN_CTE},
-epoched AS (SELECT *, CAST(epoch("timestamp") AS BIGINT) AS e FROM clean),
+def counts_ctes(source: str) -> str:
+    """CTEs ``epoched`` and ``counted``: trailing counts over the rows of relation ``source``."""
+    return f"""epoched AS (SELECT *, CAST(epoch("timestamp") AS BIGINT) AS e FROM {source}),
 counted AS (
   SELECT *,
     CASE WHEN "timestamp" IS NULL THEN count(*) OVER (PARTITION BY account_from, "timestamp" IS NULL)
@@ -69,13 +70,17 @@ counted AS (
   FROM epoched
 )"""
 
+
 _HIGH_VALUE = "amount > 1000000"
 _OFF_HOURS = "transaction_hour BETWEEN 1 AND 4"
 _ROUND_AMOUNT = "(amount > 100000 AND NOT isinf(amount) AND amount % 1000 = 0)"
 _VELOCITY = "txn_count_1min > 5"
 _FAILURES = "fail_count_5min > 3"
 
-FLAGGED_CTE = f"""{COUNTS_CTE},
+
+def flagged_ctes(source: str) -> str:
+    """CTEs ending in ``flagged``: the rows of ``source`` with their winning flag reason."""
+    return f"""{counts_ctes(source)},
 scored AS (
   SELECT *, CASE WHEN {_FAILURES} THEN 'MULTIPLE_FAILURES' WHEN {_VELOCITY} THEN 'HIGH_VELOCITY'
                  WHEN {_ROUND_AMOUNT} THEN 'ROUND_AMOUNT' WHEN {_OFF_HOURS} THEN 'OFF_HOURS_TRANSACTION'
@@ -88,6 +93,48 @@ flagged AS (
   FROM scored
 )"""
 
+
+COUNTS_CTE = f"""{CLEAN_CTE},
+{counts_ctes("clean")}"""
+
+FLAGGED_CTE = f"""{CLEAN_CTE},
+{flagged_ctes("clean")}"""
+
+# Clean dated rows that arrive on time: event time at least the latest event time
+# among rows landed strictly earlier, minus one hour.
+ON_TIME_CTE = f"""{RAW_CTE},
+landed_clean AS (
+  SELECT transaction_id, ts AS "timestamp", customer_id, account_from, account_to, amt AS amount,
+         lower(transaction_type) AS transaction_type, lower(channel) AS channel, lower(status) AS status, city,
+         CAST(ts AS DATE) AS transaction_date, CAST(hour(ts) AS INTEGER) AS transaction_hour, landed_at
+  FROM raw
+  WHERE {_COMPLETE} AND amt > 0 AND account_from <> account_to
+    AND lower(status) IN ('success', 'failed', 'pending') AND lower(channel) IN ('mobile', 'atm', 'web', 'branch')
+    AND ts IS NOT NULL
+),
+landings AS (SELECT landed_at, max("timestamp") AS gmax FROM landed_clean GROUP BY landed_at),
+prior AS (SELECT landed_at, max(gmax) OVER (ORDER BY landed_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+          FROM landings),
+on_time AS (
+  SELECT c.* EXCLUDE (landed_at) FROM landed_clean c JOIN prior p USING (landed_at)
+  WHERE p.prior IS NULL OR c."timestamp" >= p.prior - INTERVAL 1 HOUR
+)"""
+
+STREAM_FLAG_TRANSACTIONS_SQL = f"""WITH {ON_TIME_CTE},
+{flagged_ctes("on_time")}
+SELECT * FROM flagged"""
+
+STREAM_DAILY_VOLUME_SQL = f"""WITH {CLEAN_CTE}
+SELECT transaction_date, count(*) AS transactions, {money("amount")} AS volume,
+       count(*) FILTER (WHERE status = 'failed') AS failed
+FROM clean GROUP BY transaction_date"""
+
+STREAM_LANDING_MONITOR_SQL = f"""WITH {RAW_CTE}
+SELECT date_trunc('hour', landed_at) AS landing_hour, count(DISTINCT file_name) AS files, count(*) AS rows,
+       count(*) FILTER (WHERE ts IS NOT NULL AND epoch_us(landed_at) - epoch_us(ts) > 86400000000) AS late_rows,
+       count(*) FILTER (WHERE ts IS NULL) AS bad_time_rows
+FROM raw GROUP BY 1"""
+
 LABELS_CTE = """labels AS (
   SELECT transaction_id,
          CASE WHEN count(*) FILTER (WHERE lower(trim(outcome)) = 'confirmed') > 0 THEN 'fraud'
@@ -434,4 +481,7 @@ BY_JOB = {
     "load_dim_date": LOAD_DIM_DATE_SQL,
     "weekday_holiday_report": WEEKDAY_HOLIDAY_REPORT_SQL,
     "fraud_neighbourhood": FRAUD_NEIGHBOURHOOD_SQL,
+    "stream_flag_transactions": STREAM_FLAG_TRANSACTIONS_SQL,
+    "stream_daily_volume": STREAM_DAILY_VOLUME_SQL,
+    "stream_landing_monitor": STREAM_LANDING_MONITOR_SQL,
 }
