@@ -469,3 +469,24 @@ def fraud_neighbourhood(spark: SparkSession, root: str, max_hops: int = 3) -> Da
     seeds = clean.join(fraud_ids.select("transaction_id"), "transaction_id", "left_semi").select("account_from")
     links = clean.where(F.col("status") == "success").select("account_from", "account_to")
     return graph.reachable_within(seeds, links, "account_from", "account_to", max_hops)
+
+
+# --- incremental -----------------------------------------------------------------------------
+
+
+def refresh_hourly(spark: SparkSession, root: str, hourly_tail: int = 12) -> DataFrame:
+    """Backfill all but the last ``hourly_tail`` landing hours, then refresh hour by hour.
+
+    Returns the flagged zone after the last hour, which equals a full run.
+    """
+    import datetime as dt
+
+    from ledgerlens.plans import incremental
+
+    raw = _raw(spark, root)
+    last = raw.agg(F.max(F.date_trunc("hour", "landed_at"))).first()[0]
+    base = run_folder(spark, "refresh")
+    zones_ = incremental.Zones(f"{base}/clean", f"{base}/flagged", f"{base}/state")
+    backfill = None if last is None else last - dt.timedelta(hours=hourly_tail - 1)
+    incremental.run_hourly(spark, raw, zones_, backfill_before=backfill)
+    return zones.read_flagged_zone(spark, zones_.flagged).select(*FLAGGED_COLUMNS)
