@@ -490,3 +490,30 @@ def refresh_hourly(spark: SparkSession, root: str, hourly_tail: int = 12) -> Dat
     backfill = None if last is None else last - dt.timedelta(hours=hourly_tail - 1)
     incremental.run_hourly(spark, raw, zones_, backfill_before=backfill)
     return zones.read_flagged_zone(spark, zones_.flagged).select(*FLAGGED_COLUMNS)
+
+
+# --- learned score ---------------------------------------------------------------------------
+
+MODEL_CUTOFF = "2025-03-10 00:00:00"
+
+
+def fraud_score_model(spark: SparkSession, root: str) -> DataFrame:
+    """Train the fraud model on cases opened before the cutoff, save it, and score every clean id."""
+    import datetime as dt
+
+    from ledgerlens.operators import model
+
+    clean = _clean(spark, root)
+    counted = fraud.with_window_counts(clean, T)
+    reason = fraud.winning_reason(fraud.default_rules(T), T.priority)
+    scored = fraud.rule_hits(counted.withColumn("flag_reason", reason), T)
+    base = run_folder(spark, "fraud-model")
+    features = model.transaction_features(scored, _dim_accounts(spark, root), _dim_customers(spark, root))
+    features = features.checkpoint(eager=True)
+    labels = model.id_labels(alerts.fraud_labels(_table(spark, root, "fraud_cases")), dt.datetime.fromisoformat(MODEL_CUTOFF))
+    fitted = model.fit_fraud_model(features, labels)
+    fitted.write().overwrite().save(f"{base}/model")
+    scores = model.score_ids(fitted, features)
+    report = model.evaluate(scores, labels)
+    spark.createDataFrame([report.__dict__]).write.mode("overwrite").json(f"{base}/report")
+    return scores.select("transaction_id", "fraud_score")
