@@ -517,3 +517,36 @@ def fraud_score_model(spark: SparkSession, root: str) -> DataFrame:
     report = model.evaluate(scores, labels)
     spark.createDataFrame([report.__dict__]).write.mode("overwrite").json(f"{base}/report")
     return scores.select("transaction_id", "fraud_score")
+
+
+# --- scheduled run ---------------------------------------------------------------------------
+
+
+def hourly_orchestrated_run(spark: SparkSession, root: str, hourly_tail: int = 2) -> DataFrame:
+    """Backfill all but the last ``hourly_tail`` landing hours, then run the hourly chain per hour.
+
+    Returns the run log: one row per step and window with the rows it produced.
+    """
+    import datetime as dt
+
+    from ledgerlens.plans import orchestration
+
+    raw = _raw(spark, root)
+    inputs = orchestration.Inputs(
+        raw,
+        _table(spark, root, "customer_profiles"),
+        _table(spark, root, "account_registry"),
+        _table(spark, root, "holidays"),
+        _table(spark, root, "alerts_sent"),
+    )
+    base = run_folder(spark, "scheduled")
+    ws = orchestration.Workspace(base, "txn_warehouse_" + base.rsplit("-", 1)[-1])
+    last = raw.agg(F.max(F.date_trunc("hour", "landed_at"))).first()[0]
+    log = []
+    if last is not None:
+        first_hour = last - dt.timedelta(hours=hourly_tail - 1)
+        log += orchestration.hourly_run(spark, inputs, ws, None, first_hour)
+        for i in range(hourly_tail):
+            start = first_hour + dt.timedelta(hours=i)
+            log += orchestration.hourly_run(spark, inputs, ws, start, start + dt.timedelta(hours=1))
+    return orchestration.run_log(spark, log)
