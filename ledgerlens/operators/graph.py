@@ -2,7 +2,7 @@
 reachability search from fraud seeds.
 
 Both are iterative DataFrame jobs.  Each round is a partial aggregate plus a
-join, and the working edge set is checkpointed to the shared checkpoint folder
+join, and the working edge set is written to the shared checkpoint folder
 every round so lineage (and recovery after a lost executor) stays short.
 """
 
@@ -11,12 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.session import checkpoint_root
+from ledgerlens.session import materialize
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df, "graph-round")
 
 
 def _symmetric(edges: DataFrame) -> DataFrame:

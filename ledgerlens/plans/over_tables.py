@@ -19,7 +19,7 @@ from ledgerlens.operators import alerts, approx, cleaning, fraud, graph, quality
 from ledgerlens.operators.windows import trailing_counts
 from ledgerlens.plans import jobs
 from ledgerlens.schemas import CLEAN, CLEAN_COLUMNS, FLAGGED, FLAGGED_COLUMNS, RAW
-from ledgerlens.session import run_folder, use_utc
+from ledgerlens.session import materialize, run_folder, use_utc
 from ledgerlens.sources import raw_zone, tables, zones
 
 T = DEFAULT_THRESHOLDS
@@ -509,11 +509,10 @@ def fraud_score_model(spark: SparkSession, root: str) -> DataFrame:
     scored = fraud.rule_hits(counted.withColumn("flag_reason", reason), T)
     base = run_folder(spark, "fraud-model")
     features = model.transaction_features(scored, _dim_accounts(spark, root), _dim_customers(spark, root))
-    features = features.checkpoint(eager=True)
+    features = materialize(features, "fraud-features")
     labels = model.id_labels(alerts.fraud_labels(_table(spark, root, "fraud_cases")), dt.datetime.fromisoformat(MODEL_CUTOFF))
-    fitted = model.fit_fraud_model(features, labels)
-    fitted.write().overwrite().save(f"{base}/model")
-    scores = model.score_ids(fitted, features)
+    fitted = model.fit_and_save(features, labels, f"{base}/model")
+    scores = materialize(model.score_ids(fitted, features), "fraud-scores")
     report = model.evaluate(scores, labels)
     spark.createDataFrame([report.__dict__]).write.mode("overwrite").json(f"{base}/report")
     return scores.select("transaction_id", "fraud_score")

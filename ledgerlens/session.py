@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -69,3 +69,14 @@ def ship_library(spark: SparkSession) -> None:
     paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
     if parent not in paths:
         env["PYTHONPATH"] = os.pathsep.join(paths + [parent])
+
+
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet to a new folder below the shared checkpoint root and read it back.
+
+    This cuts the lineage (a lost executor recomputes from the written files,
+    not from the start of the job) and lets a job overwrite the tables it read.
+    """
+    path = run_folder(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

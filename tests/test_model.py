@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import alerts, fraud, model
 from ledgerlens.plans import over_tables as q
+from ledgerlens.session import materialize
 
 
 def test_heldout_auc_beats_rules_and_scores_are_probabilities(spark):
@@ -16,7 +17,7 @@ def test_heldout_auc_beats_rules_and_scores_are_probabilities(spark):
     reason = fraud.winning_reason(fraud.default_rules(t), t.priority)
     scored = fraud.rule_hits(counted.withColumn("flag_reason", reason), t)
     features = model.transaction_features(scored, q._dim_accounts(spark, root), q._dim_customers(spark, root))
-    features = features.checkpoint()
+    features = materialize(features, "test-features")
     labels = model.id_labels(alerts.fraud_labels(q._table(spark, root, "fraud_cases")), dt.datetime(2025, 3, 10))
     fitted = model.fit_fraud_model(features, labels)
     scores = model.score_ids(fitted, features)
