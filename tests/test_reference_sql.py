@@ -3,16 +3,22 @@
 import pytest
 from compare import as_multiset, data_dir, diff, duckdb_rows
 
-from ledgerlens.plans import over_tables, reference_sql
+from ledgerlens.plans import over_tables, reference_sql, streams
+
+
+def job(name):
+    return getattr(over_tables, name, None) or getattr(streams, name)
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(reference_sql.BY_JOB))
 def test_job_matches_reference_sql(spark, name, scale):
     root = data_dir(scale)
-    df = getattr(over_tables, name)(spark, root)
-    got = [tuple(r) for r in df.collect()]
+    df = job(name)(spark, root)
     names, expected = duckdb_rows(root, reference_sql.BY_JOB[name])
+    if "processed_at" in df.columns and "processed_at" not in names:
+        df = df.drop("processed_at")
+    got = [tuple(r) for r in df.collect()]
     assert df.columns == names
     assert as_multiset(got) == as_multiset(expected), diff(got, expected)
 
