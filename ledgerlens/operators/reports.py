@@ -234,3 +234,31 @@ def account_amount_outliers(clean: DataFrame, min_rows: int = 10, sigmas: float
     return joined.where(F.col("amount") > F.col("account_mean") + F.lit(sigmas) * F.col("account_stddev")).select(
         "transaction_id", "account_from", "amount", "account_mean", "account_stddev"
     )
+
+
+def heaviest_keys(df: DataFrame, keys: dict[str, str], k: int = 10) -> DataFrame:
+    """Per key kind, the ``k`` values holding the most rows, with their share of all rows.
+
+    Each kind is a partial + final count per value followed by a top-k sort.
+    The total row count is one scalar computed up front (an eager count).
+    """
+    total = df.count()
+    parts = []
+    for kind, column in keys.items():
+        counts = df.groupBy(F.col(column).alias("key")).agg(F.count(F.lit(1)).alias("rows"))
+        order = [F.desc("rows"), F.asc_nulls_first("key")]
+        top = counts.orderBy(*order).limit(k)
+        share = F.round(F.col("rows") / F.lit(max(total, 1)) * F.lit(100.0), 4)
+        parts.append(
+            top.select(
+                F.lit(kind).alias("key_kind"),
+                F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+                "key",
+                "rows",
+                share.alias("share_percent"),
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -549,3 +549,49 @@ def hourly_orchestrated_run(spark: SparkSession, root: str, hourly_tail: int = 2
             start = first_hour + dt.timedelta(hours=i)
             log += orchestration.hourly_run(spark, inputs, ws, start, start + dt.timedelta(hours=1))
     return orchestration.run_log(spark, log)
+
+
+# --- added reports ---------------------------------------------------------------------------
+
+
+def skewed_key_report(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The heaviest source accounts, customers and upload files by share of raw rows.
+
+    A hot key here is what the bucketed windows, partial aggregates and skew
+    handling are sized for; the report tells operators how hot it is.
+    """
+    raw = _raw(spark, root)
+    return reports.heaviest_keys(raw, {"account_from": "account_from", "customer_id": "customer_id", "file_name": "file_name"}, k)
+
+
+def fraud_ring_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One row per network of accounts linked by flagged transactions.
+
+    Accounts, flagged rows and their volume, rows on confirmed fraud, and the
+    first and last event time.  Flagged rows are joined to their component
+    through the source account (each account has exactly one component).
+    """
+    from ledgerlens.functions.columns import money_sum
+
+    flagged = materialize(_flagged(spark, root).where(F.col("is_flagged")), "ring-flagged")
+    members = graph.connected_components(flagged.select("account_from", "account_to"), "account_from", "account_to")
+    fraud_ids = alerts.fraud_labels(_table(spark, root, "fraud_cases")).where(F.col("label") == alerts.FRAUD)
+    rows = flagged.join(fraud_ids.select("transaction_id", F.lit(True).alias("__fraud")), "transaction_id", "left")
+    rows = rows.join(members.select(F.col("account").alias("account_from"), "component_id"), "account_from", "inner")
+    per_ring = rows.groupBy("component_id").agg(
+        F.count(F.lit(1)).alias("flagged_rows"),
+        money_sum("amount").alias("flagged_volume"),
+        F.count_if(F.coalesce(F.col("__fraud"), F.lit(False))).alias("confirmed_fraud_rows"),
+        F.min("timestamp").alias("first_timestamp"),
+        F.max("timestamp").alias("last_timestamp"),
+    )
+    sizes = members.groupBy("component_id").agg(F.first("component_size").alias("accounts"))
+    return sizes.join(per_ring, "component_id", "left").select(
+        "component_id",
+        "accounts",
+        F.coalesce("flagged_rows", F.lit(0)).alias("flagged_rows"),
+        F.coalesce("flagged_volume", F.lit(0.0)).alias("flagged_volume"),
+        F.coalesce("confirmed_fraud_rows", F.lit(0)).alias("confirmed_fraud_rows"),
+        "first_timestamp",
+        "last_timestamp",
+    )

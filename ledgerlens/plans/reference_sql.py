@@ -433,6 +433,16 @@ hops AS (SELECT account, 0 AS hops FROM seeds UNION ALL SELECT account, 1 FROM h
          UNION ALL SELECT account, 2 FROM h2 UNION ALL SELECT account, 3 FROM h3)
 SELECT account, CAST(min(hops) AS INTEGER) AS hops FROM hops GROUP BY account"""
 
+SKEWED_KEY_REPORT_SQL = """WITH kinds AS (
+  SELECT 'account_from' AS key_kind, account_from AS key FROM raw_transactions
+  UNION ALL SELECT 'customer_id', customer_id FROM raw_transactions
+  UNION ALL SELECT 'file_name', file_name FROM raw_transactions),
+counts AS (SELECT key_kind, key, count(*) AS rows FROM kinds GROUP BY key_kind, key),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY key_kind ORDER BY rows DESC, key ASC NULLS FIRST) AS rank FROM counts)
+SELECT key_kind, CAST(rank AS INTEGER) AS rank, key, rows,
+       round(rows / (SELECT count(*) FROM raw_transactions) * 100.0, 4) AS share_percent
+FROM ranked WHERE rank <= 10"""
+
 # Reference SQL keyed by the report job it states.
 BY_JOB = {
     "drop_incomplete": DROP_INCOMPLETE_SQL,
@@ -481,6 +491,7 @@ BY_JOB = {
     "load_dim_date": LOAD_DIM_DATE_SQL,
     "weekday_holiday_report": WEEKDAY_HOLIDAY_REPORT_SQL,
     "fraud_neighbourhood": FRAUD_NEIGHBOURHOOD_SQL,
+    "skewed_key_report": SKEWED_KEY_REPORT_SQL,
     "stream_flag_transactions": STREAM_FLAG_TRANSACTIONS_SQL,
     "stream_daily_volume": STREAM_DAILY_VOLUME_SQL,
     "stream_landing_monitor": STREAM_LANDING_MONITOR_SQL,

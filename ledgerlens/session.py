@@ -21,8 +21,18 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def _context(spark: SparkSession):
+    """The SparkContext, or None for sessions that do not expose one (such as Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    sc = _context(spark)
+    master = sc.master if sc is not None else spark.conf.get("spark.master", "")
+    return master.startswith("local")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -32,16 +42,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     a machine-local folder there.  In local mode, when it is unset, a fresh
     temporary folder is created and registered so tests can run.
     """
-    root = spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None) or spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    sc = _context(spark)
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    if not root and sc is not None:
+        root = sc.getConf().get(CHECKPOINT_DIR_KEY, None) or sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder on shared storage")
     root = tempfile.mkdtemp(prefix="ledgerlens-checkpoints-")
-    spark.sparkContext.setCheckpointDir(root)
+    if sc is not None:
+        sc.setCheckpointDir(root)
     spark.conf.set(CHECKPOINT_DIR_KEY, root)
     return root
 
@@ -58,14 +69,15 @@ def ship_library(spark: SparkSession) -> None:
     ``--py-files``; in local mode the folder holding the package is added to
     the workers' ``PYTHONPATH``.
     """
-    if not _is_local(spark):
+    sc = _context(spark)
+    if sc is None or not _is_local(spark):
         return
     import os
 
     import ledgerlens
 
     parent = os.path.dirname(os.path.dirname(os.path.abspath(ledgerlens.__file__)))
-    env = spark.sparkContext.environment
+    env = sc.environment
     paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
     if parent not in paths:
         env["PYTHONPATH"] = os.pathsep.join(paths + [parent])

@@ -56,3 +56,21 @@ def test_reachability_matches_bfs(spark):
         3,
     )
     assert {r["account"]: r["hops"] for r in got.collect()} == dist
+
+
+def test_fraud_ring_summary_matches_union_find_over_reference_rows(spark):
+    from collections import Counter
+
+    from compare import data_dir, duckdb_rows
+
+    from ledgerlens.plans import over_tables, reference_sql
+
+    root = data_dir("sf0.001")
+    names, rows = duckdb_rows(root, reference_sql.FLAGGED_ROWS_SQL)
+    at = {n: i for i, n in enumerate(names)}
+    links = [(r[at["account_from"]], r[at["account_to"]]) for r in rows if r[at["is_flagged"]]]
+    comp = union_find(links)
+    expected_rows = Counter(comp[a][0] for a, _ in links)
+    expected = {c: (size, expected_rows[c]) for c, size in set(comp.values())}
+    got = {r["component_id"]: (r["accounts"], r["flagged_rows"]) for r in over_tables.fraud_ring_summary(spark, root).collect()}
+    assert got == expected
