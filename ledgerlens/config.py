@@ -44,7 +44,9 @@ class FraudThresholds:
     off-hours rule which tests an inclusive hour range.  ``bucket_seconds`` is
     the width of the time buckets the trailing windows are computed in; it only
     affects how work is spread over tasks, never the counts, and must be at
-    least the longest look-back.
+    least the longest look-back.  Accounts with more than
+    ``rows_per_window_group`` rows per bucket get narrower buckets (None turns
+    this off).
     """
 
     high_value_limit: float = 1_000_000.0
@@ -57,6 +59,7 @@ class FraudThresholds:
     failure_seconds: int = 300
     failure_limit: int = 3
     bucket_seconds: int = 3_600
+    rows_per_window_group: int | None = 2_000_000
 
     # When several rules match, the first label here wins.
     priority: tuple[str, ...] = (

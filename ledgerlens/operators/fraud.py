@@ -87,7 +87,13 @@ def with_window_counts(clean: DataFrame, t: FraudThresholds = DEFAULT_THRESHOLDS
     """Clean rows plus ``txn_count_1min`` and ``fail_count_5min`` (one shuffle by account)."""
     split_on = "transaction_date" if "transaction_date" in clean.columns else None
     return trailing_counts(
-        clean, window_counts(t), key="account_from", ts="timestamp", bucket_seconds=t.bucket_seconds, split_on=split_on
+        clean,
+        window_counts(t),
+        key="account_from",
+        ts="timestamp",
+        bucket_seconds=t.bucket_seconds,
+        split_on=split_on,
+        target_rows=t.rows_per_window_group,
     )
 
 

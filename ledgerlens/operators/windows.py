@@ -8,6 +8,13 @@ context row, so every frame ``[t - lookback, t]`` is complete inside its
 bucket.  The counts are exact; the context copies are removed afterwards.  The
 extra shuffled volume is about ``lookback / bucket_seconds`` of the input.
 
+Buckets are narrower for very busy keys: a column-pruned pre-aggregate finds
+keys holding more than ``target_rows`` rows per default bucket, and those get
+buckets sized to about ``target_rows`` rows (never narrower than twice the
+look-back).  That table is capped at ``max_narrowed`` keys, so broadcasting it
+has a fixed size bound; keys beyond the cap keep the default width.  Widths
+only change how rows are spread over tasks, never the counts.
+
 Rows with a NULL time are peers of each other within their key and of nothing
 else.  They are counted with a partial aggregate per key and joined back, so a
 key with many undated rows stays balanced too.  The two kinds of rows are
@@ -43,6 +50,20 @@ class TrailingCount:
         return F.lit(1) if self.where is None else F.when(self.where, F.lit(1))
 
 
+def narrowed_widths(
+    dated: DataFrame, key: str, bucket_seconds: int, lookback: int, target_rows: int, max_narrowed: int
+) -> DataFrame:
+    """``(key, width)`` for the busiest keys, at most ``max_narrowed`` rows."""
+    stats = dated.groupBy(F.col(key).alias("__wkey")).agg(
+        F.count(F.lit(1)).alias("__n"), F.min(_EPOCH).alias("__lo"), F.max(_EPOCH).alias("__hi")
+    )
+    span = F.greatest(F.col("__hi") - F.col("__lo") + F.lit(1), F.lit(bucket_seconds))
+    per_bucket = F.col("__n") * F.lit(bucket_seconds) / span
+    width = F.greatest(F.lit(2 * lookback), F.floor(F.lit(bucket_seconds * target_rows) / per_bucket))
+    busy = stats.where(per_bucket > F.lit(target_rows)).orderBy(per_bucket.desc()).limit(max_narrowed)
+    return busy.select("__wkey", F.least(width, F.lit(bucket_seconds)).cast("long").alias("__width"))
+
+
 def trailing_counts(
     df: DataFrame,
     counts: Sequence[TrailingCount],
@@ -50,12 +71,15 @@ def trailing_counts(
     ts: str = "timestamp",
     bucket_seconds: int = 3_600,
     split_on: str | None = None,
+    target_rows: int | None = 2_000_000,
+    max_narrowed: int = 10_000,
 ) -> DataFrame:
     """Add one ``bigint`` column per ``TrailingCount``, computed in a single shuffle of dated rows.
 
     Frames are RANGE frames over whole epoch seconds: both ends inclusive, the
     row itself, same-second rows and repeated rows all count, and frames cross
     midnight.  Rows with a NULL time count the NULL-time rows of their key.
+    ``target_rows=None`` keeps one bucket width for every key.
     """
     lookback = max(c.seconds for c in counts)
     if bucket_seconds < lookback:
@@ -64,8 +88,14 @@ def trailing_counts(
     split = F.col(split_on or ts)
 
     dated = df.where(split.isNotNull()).withColumn(_EPOCH, epoch_seconds(ts))
-    bucket = F.floor(F.col(_EPOCH) / F.lit(bucket_seconds)).cast("long")
-    tail_of_bucket = F.col(_EPOCH) >= (bucket + 1) * F.lit(bucket_seconds) - F.lit(lookback)
+    if target_rows is not None:
+        widths = narrowed_widths(dated, key, bucket_seconds, lookback, target_rows, max_narrowed)
+        dated = dated.join(F.broadcast(widths), F.col(key).eqNullSafe(F.col("__wkey")), "left").drop("__wkey")
+        width = F.coalesce(F.col("__width"), F.lit(bucket_seconds).cast("long"))
+    else:
+        width = F.lit(bucket_seconds).cast("long")
+    bucket = F.floor(F.col(_EPOCH) / width).cast("long")
+    tail_of_bucket = F.col(_EPOCH) >= (bucket + 1) * width - F.lit(lookback)
     copies = F.when(tail_of_bucket, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
     expanded = dated.withColumn(_CONTEXT, F.explode(copies)).withColumn(_BUCKET, bucket + F.col(_CONTEXT))
     frame = Window.partitionBy(key, _BUCKET).orderBy(_EPOCH)
