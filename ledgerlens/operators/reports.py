@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.config import RULE_LABELS
-from ledgerlens.functions.columns import flag_rate, money_sum
+from ledgerlens.functions.columns import cents, flag_rate, is_finite, money_sum
 
 # The columns an alert carries downstream.
 ALERT_COLUMNS = ("transaction_id", "amount", "channel", "status", "flag_reason")
@@ -216,7 +216,6 @@ def account_amount_outliers(clean: DataFrame, min_rows: int = 10, sigmas: float
     rows, which adaptive execution can broadcast or split when one account is
     hot.
     """
-    from ledgerlens.functions.columns import cents, is_finite
 
     finite = clean.where(is_finite("amount"))
     c = cents("amount").cast("decimal(38,0)")

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.columns import cents, flag_rate, money_sum
 from ledgerlens.schemas import DIM_ACCOUNTS, DIM_CUSTOMERS, STG_TRANSACTIONS
 
 
@@ -183,7 +184,6 @@ def star_join(fact: DataFrame, dates: DataFrame, customers: DataFrame, accounts:
 
 def risk_report(star: DataFrame, by: Sequence[str]) -> DataFrame:
     """Count, volume, flagged count and volume, and flag rate by any star attributes."""
-    from ledgerlens.functions.columns import flag_rate, money_sum
 
     agg = star.groupBy(*by).agg(
         F.count(F.lit(1)).alias("transactions"),
@@ -200,7 +200,6 @@ def weekday_holiday_report(flagged: DataFrame, dates: DataFrame) -> DataFrame:
     Rows are first reduced to one row per date (partial aggregate), so the join
     with the date dimension sees dates, not transactions.
     """
-    from ledgerlens.functions.columns import cents, flag_rate
 
     finite_cents = cents("amount")
     inf = F.lit(float("inf"))

@@ -10,15 +10,17 @@ folder below the session's checkpoint folder and return what they published.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_THRESHOLDS, FAILURE_COUNT, VELOCITY_COUNT
-from ledgerlens.functions.columns import event_time, round_cents
-from ledgerlens.operators import alerts, approx, cleaning, fraud, graph, quality, reports, warehouse
+from ledgerlens.functions.columns import cents, event_time, money_sum, round_cents
+from ledgerlens.operators import alerts, approx, cleaning, fraud, graph, model, quality, reports, warehouse
 from ledgerlens.operators.windows import trailing_counts
-from ledgerlens.plans import jobs
-from ledgerlens.schemas import CLEAN, CLEAN_COLUMNS, FLAGGED, FLAGGED_COLUMNS, RAW
+from ledgerlens.plans import incremental, jobs, orchestration
+from ledgerlens.schemas import CLEAN_COLUMNS, FLAGGED_COLUMNS
 from ledgerlens.session import materialize, run_folder, use_utc
 from ledgerlens.sources import raw_zone, tables, zones
 
@@ -266,7 +268,6 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 def orphan_accounts_report(spark: SparkSession, root: str) -> DataFrame:
     """Accounts used by clean rows that the registry does not know."""
-    from ledgerlens.functions.columns import money_sum
 
     clean = _clean(spark, root)
     sides = clean.select(F.col("account_from").alias("account_id"), F.lit(1).alias("s"), F.lit(0).alias("d"), "amount")
@@ -292,7 +293,6 @@ def ownership_mismatch_report(spark: SparkSession, root: str) -> DataFrame:
 
 def new_account_activity(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
     """Activity on source accounts in their first ``days`` days, reduced per account and date first."""
-    from ledgerlens.functions.columns import cents
 
     flagged = _flagged(spark, root).where(F.col("transaction_date").isNotNull())
     inf = F.lit(float("inf"))
@@ -319,7 +319,6 @@ def new_account_activity(spark: SparkSession, root: str, days: int = 30) -> Data
 
 def inactive_customer_activity(spark: SparkSession, root: str) -> DataFrame:
     """Activity of customers whose current profile is inactive (reduced per customer first)."""
-    from ledgerlens.functions.columns import money_sum
 
     per_customer = _flagged(spark, root).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("transactions"),
@@ -479,9 +478,7 @@ def refresh_hourly(spark: SparkSession, root: str, hourly_tail: int = 12) -> Dat
 
     Returns the flagged zone after the last hour, which equals a full run.
     """
-    import datetime as dt
 
-    from ledgerlens.plans import incremental
 
     raw = _raw(spark, root)
     last = raw.agg(F.max(F.date_trunc("hour", "landed_at"))).first()[0]
@@ -499,9 +496,7 @@ MODEL_CUTOFF = "2025-03-10 00:00:00"
 
 def fraud_score_model(spark: SparkSession, root: str) -> DataFrame:
     """Train the fraud model on cases opened before the cutoff, save it, and score every clean id."""
-    import datetime as dt
 
-    from ledgerlens.operators import model
 
     clean = _clean(spark, root)
     counted = fraud.with_window_counts(clean, T)
@@ -526,9 +521,7 @@ def hourly_orchestrated_run(spark: SparkSession, root: str, hourly_tail: int = 2
 
     Returns the run log: one row per step and window with the rows it produced.
     """
-    import datetime as dt
 
-    from ledgerlens.plans import orchestration
 
     raw = _raw(spark, root)
     inputs = orchestration.Inputs(
@@ -571,7 +564,6 @@ def fraud_ring_summary(spark: SparkSession, root: str) -> DataFrame:
     first and last event time.  Flagged rows are joined to their component
     through the source account (each account has exactly one component).
     """
-    from ledgerlens.functions.columns import money_sum
 
     flagged = materialize(_flagged(spark, root).where(F.col("is_flagged")), "ring-flagged")
     members = graph.connected_components(flagged.select("account_from", "account_to"), "account_from", "account_to")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -72,11 +73,9 @@ def ship_library(spark: SparkSession) -> None:
     sc = _context(spark)
     if sc is None or not _is_local(spark):
         return
-    import os
 
-    import ledgerlens
 
-    parent = os.path.dirname(os.path.dirname(os.path.abspath(ledgerlens.__file__)))
+    parent = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     env = sc.environment
     paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
     if parent not in paths:

@@ -1,6 +1,7 @@
 """The learned fraud score beats the rules alone on held-out cases."""
 
 import datetime as dt
+import tempfile
 
 from compare import data_dir
 from pyspark.sql import functions as F
@@ -19,14 +20,14 @@ def test_heldout_auc_beats_rules_and_scores_are_probabilities(spark):
     features = model.transaction_features(scored, q._dim_accounts(spark, root), q._dim_customers(spark, root))
     features = materialize(features, "test-features")
     labels = model.id_labels(alerts.fraud_labels(q._table(spark, root, "fraud_cases")), dt.datetime(2025, 3, 10))
-    fitted = model.fit_fraud_model(features, labels)
+    fitted = model.fit_and_save(features, labels, tempfile.mkdtemp(prefix="model-") + "/m")
     scores = model.score_ids(fitted, features)
     report = model.evaluate(scores, labels)
     assert report.heldout_auc >= 0.65
     assert report.heldout_auc >= report.flag_auc
     stats = scores.agg(F.min("fraud_score"), F.max("fraud_score"), F.count("*"), F.count_distinct("transaction_id")).first()
     assert 0.0 <= stats[0] <= stats[1] <= 1.0 and stats[2] == stats[3]
-    again = model.score_ids(model.fit_fraud_model(features, labels), features)
+    again = model.score_ids(model.fit_and_save(features, labels, tempfile.mkdtemp(prefix="model-") + "/m"), features)
     diff = scores.join(again.withColumnRenamed("fraud_score", "s2"), "transaction_id").where(
         F.abs(F.col("fraud_score") - F.col("s2")) > 1e-12
     )
