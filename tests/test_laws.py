@@ -69,3 +69,14 @@ def test_jobs_report_the_same_counts_as_the_reports(spark, root):
     assert (fraud.total, fraud.flagged, fraud.clean) == (summary["total"], summary["flagged"], summary["clean"])
     assert fraud.flag_rate == summary["flag_rate"]
     assert fraud.reasons == {r["flag_reason"]: r["count"] for r in q.reason_breakdown(spark, root).collect()}
+
+
+def test_raw_zone_reads_back_every_landed_row(spark, root):
+    from compare import as_multiset
+
+    from ledgerlens.schemas import RAW_COLUMNS
+    from ledgerlens.sources import tables
+
+    got = q.read_raw_transactions(spark, root).collect()
+    expected = tables.raw_transactions(spark, root).select(*RAW_COLUMNS).collect()
+    assert as_multiset(map(tuple, got)) == as_multiset(map(tuple, expected))
