@@ -535,12 +535,16 @@ def hourly_orchestrated_run(spark: SparkSession, root: str, hourly_tail: int = 2
     ws = orchestration.Workspace(base, "txn_warehouse_" + base.rsplit("-", 1)[-1])
     last = raw.agg(F.max(F.date_trunc("hour", "landed_at"))).first()[0]
     log = []
-    if last is not None:
-        first_hour = last - dt.timedelta(hours=hourly_tail - 1)
-        log += orchestration.hourly_run(spark, inputs, ws, None, first_hour)
-        for i in range(hourly_tail):
-            start = first_hour + dt.timedelta(hours=i)
-            log += orchestration.hourly_run(spark, inputs, ws, start, start + dt.timedelta(hours=1))
+    caller_database = spark.catalog.currentDatabase()
+    try:
+        if last is not None:
+            first_hour = last - dt.timedelta(hours=hourly_tail - 1)
+            log += orchestration.hourly_run(spark, inputs, ws, None, first_hour)
+            for i in range(hourly_tail):
+                start = first_hour + dt.timedelta(hours=i)
+                log += orchestration.hourly_run(spark, inputs, ws, start, start + dt.timedelta(hours=1))
+    finally:
+        spark.catalog.setCurrentDatabase(caller_database)
     return orchestration.run_log(spark, log)
 
 
