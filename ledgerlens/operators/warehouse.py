@@ -80,11 +80,33 @@ def dim_accounts(registry: DataFrame) -> DataFrame:
     return latest_versions(registry, "account_id", DIM_ACCOUNTS.fieldNames())
 
 
+def next_version_time(versions: DataFrame, key: str, at: str, bucket: str = "hour") -> DataFrame:
+    """Add ``__next``: the key's next greater ``at`` (NULL for the latest), without a window per key.
+
+    Versions are ordered inside (key, time bucket) groups; the last version of
+    a bucket takes the first version of the key's next non-empty bucket, found
+    with a window over the key's buckets (a calendar, not its versions).  A key
+    with very many versions is therefore spread over many groups.
+    """
+    b = F.date_trunc(bucket, at)
+    rows = versions.withColumn("__b", b)
+    inside = F.lead(at).over(Window.partitionBy(key, "__b").orderBy(at))
+    firsts = rows.groupBy(F.col(key).alias("__k"), F.col("__b").alias("__kb")).agg(F.min(at).alias("__first"))
+    following = F.lead("__first").over(Window.partitionBy("__k").orderBy("__kb"))
+    bridges = firsts.select("__k", "__kb", following.alias("__following"))
+    joined = rows.withColumn("__inside", inside).join(
+        bridges, (F.col(key) == F.col("__k")) & (F.col("__b") == F.col("__kb")), "left"
+    )
+    return joined.withColumn("__next", F.coalesce("__inside", "__following")).drop(
+        "__b", "__inside", "__k", "__kb", "__following"
+    )
+
+
 def customer_profile_history(profiles: DataFrame) -> DataFrame:
     """Versioned customer history: one row per (customer, updated_at) with validity intervals.
 
-    Versions are first collapsed per (customer, updated_at), then each
-    customer's versions are ordered to find the next one.
+    Versions are first collapsed per (customer, updated_at) with a partial
+    aggregate; the next version's time is then found bucket by bucket.
     """
     attrs = [c for c in DIM_CUSTOMERS.fieldNames() if c != "customer_id"]
     versions = (
@@ -92,12 +114,12 @@ def customer_profile_history(profiles: DataFrame) -> DataFrame:
         .groupBy("customer_id", "updated_at")
         .agg(F.max(F.struct(*[F.col(c) for c in attrs])).alias("v"))
     )
-    nxt = F.lead("updated_at").over(Window.partitionBy("customer_id").orderBy("updated_at"))
-    return versions.select(
+    timed = next_version_time(versions, "customer_id", "updated_at")
+    return timed.select(
         "customer_id",
         *[F.col(f"v.{c}").alias(c) for c in attrs],
         F.col("updated_at").alias("valid_from"),
-        nxt.alias("valid_to"),
+        F.col("__next").alias("valid_to"),
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 

@@ -53,3 +53,23 @@ def test_fact_load_overwrites_only_present_dates(spark, db):
         ("T0003", "2025-02-11"),
     ]
     assert {r["date_id"] for r in fact.collect()} == {"20250210", "20250211"}
+
+
+def test_history_intervals_match_a_plain_window(spark):
+    from compare import data_dir
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from ledgerlens.operators import warehouse
+    from ledgerlens.sources import tables
+
+    for scale in ("odd", "sf0.01"):
+        profiles = tables.read_table(spark, data_dir(scale), "customer_profiles")
+        got = warehouse.customer_profile_history(profiles).select("customer_id", "valid_from", "valid_to")
+        versions = profiles.where("customer_id IS NOT NULL AND updated_at IS NOT NULL").select("customer_id", "updated_at").distinct()
+        plain = versions.select(
+            "customer_id",
+            F.col("updated_at").alias("valid_from"),
+            F.lead("updated_at").over(Window.partitionBy("customer_id").orderBy("updated_at")).alias("valid_to"),
+        )
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, plain.collect()))
