@@ -73,13 +73,17 @@ def trailing_counts(
     split_on: str | None = None,
     target_rows: int | None = 2_000_000,
     max_narrowed: int = 10_000,
+    rows_upper_bound: int | None = None,
 ) -> DataFrame:
     """Add one ``bigint`` column per ``TrailingCount``, computed in a single shuffle of dated rows.
 
     Frames are RANGE frames over whole epoch seconds: both ends inclusive, the
     row itself, same-second rows and repeated rows all count, and frames cross
     midnight.  Rows with a NULL time count the NULL-time rows of their key.
-    ``target_rows=None`` keeps one bucket width for every key.
+    ``target_rows=None`` keeps one bucket width for every key.  When
+    ``rows_upper_bound`` (for example the input table's row count, read from
+    Parquet footers) is at most ``target_rows``, no key can be busy and the
+    width pass is skipped.
     """
     lookback = max(c.seconds for c in counts)
     if bucket_seconds < lookback:
@@ -88,7 +92,7 @@ def trailing_counts(
     split = F.col(split_on or ts)
 
     dated = df.where(split.isNotNull()).withColumn(_EPOCH, epoch_seconds(ts))
-    if target_rows is not None:
+    if target_rows is not None and (rows_upper_bound is None or rows_upper_bound > target_rows):
         widths = narrowed_widths(dated, key, bucket_seconds, lookback, target_rows, max_narrowed)
         dated = dated.join(F.broadcast(widths), F.col(key).eqNullSafe(F.col("__wkey")), "left").drop("__wkey")
         width = F.coalesce(F.col("__width"), F.lit(bucket_seconds).cast("long"))

@@ -36,8 +36,17 @@ def _clean(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.clean(_raw(spark, root))
 
 
+def _row_bound(spark: SparkSession, root: str) -> int:
+    """Rows of the landed table: a count answered from Parquet footers, bounding any account's rows."""
+    return _raw(spark, root).count()
+
+
+def _counted(spark: SparkSession, root: str) -> DataFrame:
+    return fraud.with_window_counts(_clean(spark, root), T, _row_bound(spark, root))
+
+
 def _flagged(spark: SparkSession, root: str) -> DataFrame:
-    return fraud.flag_fraud(_clean(spark, root), T)
+    return fraud.flag_fraud(_clean(spark, root), T, _row_bound(spark, root))
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -179,13 +188,25 @@ def read_raw_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 def trailing_count_1min(spark: SparkSession, root: str) -> DataFrame:
     """Per clean row: transactions of its source account in the trailing minute."""
-    counts = trailing_counts(_clean(spark, root), fraud.window_counts(T)[:1], bucket_seconds=T.bucket_seconds)
+    counts = trailing_counts(
+        _clean(spark, root),
+        fraud.window_counts(T)[:1],
+        bucket_seconds=T.bucket_seconds,
+        target_rows=T.rows_per_window_group,
+        rows_upper_bound=_row_bound(spark, root),
+    )
     return counts.select("transaction_id", "account_from", "timestamp", VELOCITY_COUNT)
 
 
 def trailing_failures_5min(spark: SparkSession, root: str) -> DataFrame:
     """Per clean row: failures of its source account in the trailing five minutes."""
-    counts = trailing_counts(_clean(spark, root), fraud.window_counts(T)[1:], bucket_seconds=T.bucket_seconds)
+    counts = trailing_counts(
+        _clean(spark, root),
+        fraud.window_counts(T)[1:],
+        bucket_seconds=T.bucket_seconds,
+        target_rows=T.rows_per_window_group,
+        rows_upper_bound=_row_bound(spark, root),
+    )
     return counts.select("transaction_id", "account_from", "timestamp", "status", FAILURE_COUNT)
 
 
@@ -217,7 +238,7 @@ def multiple_failure_hits(spark: SparkSession, root: str) -> DataFrame:
 
 def rule_hit_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per rule: clean rows it matches and rows where it is the winning reason (one shuffle)."""
-    scored = fraud.with_window_counts(_clean(spark, root), T)
+    scored = _counted(spark, root)
     reason = fraud.winning_reason(fraud.default_rules(T), T.priority)
     return reports.rule_hit_counts(fraud.rule_hits(scored.withColumn("flag_reason", reason), T))
 
@@ -498,8 +519,7 @@ def fraud_score_model(spark: SparkSession, root: str) -> DataFrame:
     """Train the fraud model on cases opened before the cutoff, save it, and score every clean id."""
 
 
-    clean = _clean(spark, root)
-    counted = fraud.with_window_counts(clean, T)
+    counted = _counted(spark, root)
     reason = fraud.winning_reason(fraud.default_rules(T), T.priority)
     scored = fraud.rule_hits(counted.withColumn("flag_reason", reason), T)
     base = run_folder(spark, "fraud-model")

@@ -24,8 +24,11 @@ def brute_force(rows, seconds, failed_only):
     return out
 
 
-@pytest.mark.parametrize("bucket_seconds,target_rows", [(300, None), (450, None), (3600, None), (3600, 20), (3600, 2_000_000)])
-def test_trailing_counts_match_brute_force(spark, bucket_seconds, target_rows):
+@pytest.mark.parametrize(
+    "bucket_seconds,target_rows,bound",
+    [(300, None, None), (450, None, None), (3600, None, None), (3600, 20, None), (3600, 20, 10), (3600, 2_000_000, None)],
+)
+def test_trailing_counts_match_brute_force(spark, bucket_seconds, target_rows, bound):
     rng = random.Random(bucket_seconds)
     base = dt.datetime(2025, 2, 10, 23, 50)
     rows = []
@@ -38,7 +41,9 @@ def test_trailing_counts_match_brute_force(spark, bucket_seconds, target_rows):
     rows += [rows[3], rows[3]]  # repeated rows count each time
     df = spark.createDataFrame(rows, "transaction_id string, account_from string, timestamp timestamp, status string")
     counts = [TrailingCount("n60", 60), TrailingCount("f300", 300, F.col("status") == "failed")]
-    got = trailing_counts(df, counts, bucket_seconds=bucket_seconds, target_rows=target_rows).collect()
+    got = trailing_counts(
+        df, counts, bucket_seconds=bucket_seconds, target_rows=target_rows, rows_upper_bound=bound
+    ).collect()
     got_pairs = sorted((r["transaction_id"], r["n60"], r["f300"]) for r in got)
     n60 = brute_force(rows, 60, False)
     f300 = brute_force(rows, 300, True)
