@@ -7,7 +7,10 @@ from ledgerlens.functions.columns import (
     flag_rate,
     is_complete,
     is_finite,
+    money_from_parts,
+    money_parts,
     money_sum,
+    rolled_money_parts,
     round_cents,
 )
 
@@ -18,6 +21,9 @@ __all__ = [
     "flag_rate",
     "is_complete",
     "is_finite",
+    "money_from_parts",
+    "money_parts",
     "money_sum",
+    "rolled_money_parts",
     "round_cents",
 ]

@@ -65,6 +65,47 @@ def cents(amount: str | Column) -> Column:
     return F.when(is_finite(c), F.round(c * F.lit(100.0)).cast("long"))
 
 
+MONEY_PARTS = ("__cents", "__pos_inf", "__neg_inf", "__nan")
+
+
+def money_parts(amount: str | Column) -> list[Column]:
+    """Aggregates that a money sum is built from; each can be summed again later.
+
+    Keeping the parts lets a job pre-aggregate per key and date and roll the
+    parts up further (by summing them) without losing exactness.
+    """
+    c = _col(amount)
+    return [
+        F.sum(cents(c)).alias(MONEY_PARTS[0]),
+        F.count_if(c == F.lit(INF)).alias(MONEY_PARTS[1]),
+        F.count_if(c == F.lit(-INF)).alias(MONEY_PARTS[2]),
+        F.count_if(F.isnan(c)).alias(MONEY_PARTS[3]),
+    ]
+
+
+def rolled_money_parts() -> list[Column]:
+    """``money_parts`` summed again, for a roll-up of pre-aggregated rows."""
+    return [F.sum(name).alias(name) for name in MONEY_PARTS]
+
+
+def money_from_parts(
+    cents_sum: str | Column = MONEY_PARTS[0],
+    pos_inf: str | Column = MONEY_PARTS[1],
+    neg_inf: str | Column = MONEY_PARTS[2],
+    nan: str | Column = MONEY_PARTS[3],
+) -> Column:
+    """The money sum from its parts: NaN if any NaN or both infinities, else an
+    infinity if present, else the exact cents as a double (NULL with no amounts)."""
+    c, p, n, q = (_col(x) for x in (cents_sum, pos_inf, neg_inf, nan))
+    return (
+        F.when(q > 0, F.lit(float("nan")))
+        .when((p > 0) & (n > 0), F.lit(float("nan")))
+        .when(p > 0, F.lit(INF))
+        .when(n > 0, F.lit(-INF))
+        .otherwise(c.cast("double") / F.lit(100.0))
+    )
+
+
 def money_sum(amount: str | Column) -> Column:
     """Sum of money amounts that does not depend on row order.
 
@@ -74,16 +115,8 @@ def money_sum(amount: str | Column) -> Column:
     infinite.  A group with no non-NULL amount sums to NULL.
     """
     c = _col(amount)
-    n_pos = F.count_if(c == F.lit(INF))
-    n_neg = F.count_if(c == F.lit(-INF))
-    n_nan = F.count_if(F.isnan(c))
-    exact = F.sum(cents(c)).cast("double") / F.lit(100.0)
-    return (
-        F.when(n_nan > 0, F.lit(float("nan")))
-        .when((n_pos > 0) & (n_neg > 0), F.lit(float("nan")))
-        .when(n_pos > 0, F.lit(INF))
-        .when(n_neg > 0, F.lit(-INF))
-        .otherwise(exact)
+    return money_from_parts(
+        F.sum(cents(c)), F.count_if(c == F.lit(INF)), F.count_if(c == F.lit(-INF)), F.count_if(F.isnan(c))
     )
 
 

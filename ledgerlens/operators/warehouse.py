@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import cents, flag_rate, money_sum
+from ledgerlens.functions.columns import flag_rate, money_from_parts, money_parts, money_sum, rolled_money_parts
 from ledgerlens.schemas import DIM_ACCOUNTS, DIM_CUSTOMERS, STG_TRANSACTIONS
 
 
@@ -223,38 +223,20 @@ def weekday_holiday_report(flagged: DataFrame, dates: DataFrame) -> DataFrame:
     with the date dimension sees dates, not transactions.
     """
 
-    finite_cents = cents("amount")
-    inf = F.lit(float("inf"))
     per_date = flagged.where(F.col("transaction_date").isNotNull()).groupBy("transaction_date").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("is_flagged")).alias("f"),
-        F.sum(finite_cents).alias("c"),
-        F.count_if(F.col("amount") == inf).alias("pinf"),
-        F.count_if(F.col("amount") == -inf).alias("ninf"),
-        F.count_if(F.isnan("amount")).alias("nan"),
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("is_flagged")).alias("f"), *money_parts("amount")
     )
     joined = per_date.join(
         dates.select(F.col("full_date").alias("transaction_date"), "day_of_week", "is_holiday"), "transaction_date", "inner"
     )
     agg = joined.groupBy("day_of_week", "is_holiday").agg(
-        F.sum("n").alias("transactions"),
-        F.sum("c").alias("c"),
-        F.sum("pinf").alias("pinf"),
-        F.sum("ninf").alias("ninf"),
-        F.sum("nan").alias("nan"),
-        F.sum("f").alias("flagged"),
-    )
-    volume = (
-        F.when((F.col("nan") > 0) | ((F.col("pinf") > 0) & (F.col("ninf") > 0)), F.lit(float("nan")))
-        .when(F.col("pinf") > 0, inf)
-        .when(F.col("ninf") > 0, -inf)
-        .otherwise(F.col("c").cast("double") / F.lit(100.0))
+        F.sum("n").alias("transactions"), F.sum("f").alias("flagged"), *rolled_money_parts()
     )
     return agg.select(
         "day_of_week",
         "is_holiday",
         F.col("transactions").cast("long"),
-        volume.alias("volume"),
+        money_from_parts().alias("volume"),
         F.col("flagged").cast("long"),
         flag_rate("flagged", "transactions").alias("flag_rate"),
     )

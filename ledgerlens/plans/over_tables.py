@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_THRESHOLDS, FAILURE_COUNT, VELOCITY_COUNT
-from ledgerlens.functions.columns import cents, event_time, money_sum, round_cents
+from ledgerlens.functions.columns import event_time, money_from_parts, money_parts, money_sum, rolled_money_parts, round_cents
 from ledgerlens.operators import alerts, approx, cleaning, fraud, graph, model, quality, reports, warehouse
 from ledgerlens.operators.windows import trailing_counts
 from ledgerlens.plans import incremental, jobs, orchestration
@@ -316,12 +316,8 @@ def new_account_activity(spark: SparkSession, root: str, days: int = 30) -> Data
     """Activity on source accounts in their first ``days`` days, reduced per account and date first."""
 
     flagged = _flagged(spark, root).where(F.col("transaction_date").isNotNull())
-    inf = F.lit(float("inf"))
     per_day = flagged.groupBy("account_from", "transaction_date").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(cents("amount")).alias("c"),
-        F.count_if(F.col("amount") == inf).alias("pinf"),
-        F.count_if(F.col("is_flagged")).alias("f"),
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("is_flagged")).alias("f"), *money_parts("amount")
     )
     opened = _dim_accounts(spark, root).select(F.col("account_id").alias("account_from"), "opened_date").where(
         F.col("opened_date").isNotNull()
@@ -329,13 +325,9 @@ def new_account_activity(spark: SparkSession, root: str, days: int = 30) -> Data
     joined = per_day.join(opened, "account_from", "inner")
     age = F.datediff("transaction_date", "opened_date")
     agg = joined.where((age >= 0) & (age <= days)).groupBy("account_from", "opened_date").agg(
-        F.sum("n").cast("long").alias("transactions"),
-        F.sum("c").alias("c"),
-        F.sum("pinf").alias("pinf"),
-        F.sum("f").cast("long").alias("flagged"),
+        F.sum("n").cast("long").alias("transactions"), F.sum("f").cast("long").alias("flagged"), *rolled_money_parts()
     )
-    volume = F.when(F.col("pinf") > 0, inf).otherwise(F.col("c").cast("double") / F.lit(100.0))
-    return agg.select("account_from", "opened_date", "transactions", volume.alias("volume"), "flagged")
+    return agg.select("account_from", "opened_date", "transactions", money_from_parts().alias("volume"), "flagged")
 
 
 def inactive_customer_activity(spark: SparkSession, root: str) -> DataFrame:
