@@ -261,3 +261,36 @@ def heaviest_keys(df: DataFrame, keys: dict[str, str], k: int = 10) -> DataFrame
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def new_payee_transfers(clean: DataFrame) -> DataFrame:
+    """Dated transfers to a payee the source account had never paid before.
+
+    A row qualifies when its time equals the earliest time of its (source,
+    payee) pair; rows in that same first second all qualify.  Each row carries
+    its account's mean finite amount (exact cents) and the ratio to it.  Both
+    the first times and the means are partial aggregates joined back, so a busy
+    pair or account is one row at the join.
+    """
+    dated = clean.where(F.col("timestamp").isNotNull())
+    firsts = dated.groupBy(F.col("account_from").alias("__f"), F.col("account_to").alias("__t")).agg(
+        F.min("timestamp").alias("__first")
+    )
+    means = clean.where(is_finite("amount")).groupBy(F.col("account_from").alias("__a")).agg(
+        (F.sum(cents("amount")).cast("double") / F.count(F.lit(1)) / F.lit(100.0)).alias("account_mean")
+    )
+    first_rows = dated.join(
+        firsts,
+        (F.col("account_from") == F.col("__f")) & (F.col("account_to") == F.col("__t")) & (F.col("timestamp") == F.col("__first")),
+        "inner",
+    )
+    with_mean = first_rows.join(means, F.col("account_from") == F.col("__a"), "left")
+    return with_mean.select(
+        "transaction_id",
+        "account_from",
+        "account_to",
+        "timestamp",
+        "amount",
+        "account_mean",
+        F.try_divide(F.col("amount"), F.col("account_mean")).alias("amount_ratio"),
+    )

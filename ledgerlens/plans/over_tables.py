@@ -603,3 +603,8 @@ def fraud_ring_summary(spark: SparkSession, root: str) -> DataFrame:
         "first_timestamp",
         "last_timestamp",
     )
+
+
+def new_payee_transfers(spark: SparkSession, root: str) -> DataFrame:
+    """First transfers from each source account to each payee, with the amount against the account's mean."""
+    return reports.new_payee_transfers(_clean(spark, root))

@@ -443,6 +443,16 @@ SELECT key_kind, CAST(rank AS INTEGER) AS rank, key, rows,
        round(rows / (SELECT count(*) FROM raw_transactions) * 100.0, 4) AS share_percent
 FROM ranked WHERE rank <= 10"""
 
+NEW_PAYEE_TRANSFERS_SQL = f"""WITH {CLEAN_CTE},
+firsts AS (SELECT account_from, account_to, min("timestamp") AS first_at FROM clean WHERE "timestamp" IS NOT NULL
+           GROUP BY 1, 2),
+means AS (SELECT account_from, CAST(sum(CAST(round(amount * 100) AS BIGINT)) AS DOUBLE) / count(*) / 100.0 AS account_mean
+          FROM clean WHERE NOT isinf(amount) GROUP BY 1)
+SELECT c.transaction_id, c.account_from, c.account_to, c."timestamp", c.amount, m.account_mean,
+       CASE WHEN m.account_mean IS NULL OR m.account_mean = 0 THEN NULL ELSE c.amount / m.account_mean END AS amount_ratio
+FROM clean c JOIN firsts f ON c.account_from = f.account_from AND c.account_to = f.account_to AND c."timestamp" = f.first_at
+LEFT JOIN means m ON c.account_from = m.account_from"""
+
 # Reference SQL keyed by the report job it states.
 BY_JOB = {
     "drop_incomplete": DROP_INCOMPLETE_SQL,
@@ -492,6 +502,7 @@ BY_JOB = {
     "weekday_holiday_report": WEEKDAY_HOLIDAY_REPORT_SQL,
     "fraud_neighbourhood": FRAUD_NEIGHBOURHOOD_SQL,
     "skewed_key_report": SKEWED_KEY_REPORT_SQL,
+    "new_payee_transfers": NEW_PAYEE_TRANSFERS_SQL,
     "stream_flag_transactions": STREAM_FLAG_TRANSACTIONS_SQL,
     "stream_daily_volume": STREAM_DAILY_VOLUME_SQL,
     "stream_landing_monitor": STREAM_LANDING_MONITOR_SQL,
