@@ -28,7 +28,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
     mins = sym.groupBy(F.col("u").alias("__u")).agg(F.min("v").alias("__m"))
     joined = sym.join(mins, F.col("u") == F.col("__u"))
     m = F.least(F.col("u"), F.col("__m"))
-    return joined.where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), m.alias("v")).distinct()
+    # Duplicates are removed once, at the end of the round's small-star step.
+    return joined.where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), m.alias("v"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
