@@ -27,18 +27,17 @@ def test_distinct_estimates_within_five_percent(spark):
 
 
 def _rank_ok(values, v, quantile):
-    """``v`` occurs in ``values`` and one of its 1-based ranks is within 1% of n of q * n.
+    """``v`` occurs in ``values`` and its rank is within 1% of n of q * n.
 
-    When n is small no integer rank may be that close (n = 9, q = 0.5 gives 4.5), so the
-    nearest achievable rank, half a rank away, is accepted too.
+    The rank of a value in a multiset is the interval from the number of
+    values below it to the number at or below it.
     """
     n = len(values)
-    lo, hi = bisect.bisect_left(values, v), bisect.bisect_right(values, v)
-    if lo == hi:
+    below, at_or_below = bisect.bisect_left(values, v), bisect.bisect_right(values, v)
+    if below == at_or_below:
         return False
-    target = quantile * n
-    nearest = min(abs(r - target) for r in range(1, n + 1))
-    return any(abs(rank - target) <= max(0.01 * n, nearest) for rank in range(lo + 1, hi + 1))
+    target, slack = quantile * n, 0.01 * n
+    return below - slack <= target <= at_or_below + slack
 
 
 def test_amount_quantiles_are_amounts_of_the_right_rank(spark):
