@@ -1,7 +1,7 @@
 """One job per report, each reading the landed tables under a root folder.
 
 Every function takes ``(spark, root)`` where ``root`` holds
-``raw_transactions.parquet`` and the reference tables, and returns a
+``raw_transactions.parquet`` and the master-data tables, and returns a
 DataFrame.  Shared stages (clean rows, flagged rows, dimensions) are built by
 the helpers at the top, so each report plans as one query from the Parquet
 scans to its result.  Jobs that publish a zone or table write it under a fresh
