@@ -507,7 +507,7 @@ def refresh_hourly(spark: SparkSession, root: str, hourly_tail: int = 12) -> Dat
 MODEL_CUTOFF = "2025-03-10 00:00:00"
 
 
-def fraud_score_model(spark: SparkSession, root: str) -> DataFrame:
+def _scores(spark: SparkSession, root: str) -> DataFrame:
     """Train the fraud model on cases opened before the cutoff, save it, and score every clean id."""
 
 
@@ -525,6 +525,16 @@ def fraud_score_model(spark: SparkSession, root: str) -> DataFrame:
     return scores.select("transaction_id", "fraud_score")
 
 
+def fraud_score_model(spark: SparkSession, root: str) -> DataFrame:
+    """Train the fraud model on cases opened before the cutoff, save it, and score every clean id."""
+    return _scores(spark, root)
+
+
+def account_risk_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per source account: the learned fraud score rolled up, with flagged activity, for investigators."""
+    return model.account_risk(_flagged(spark, root), _scores(spark, root))
+
+
 # --- scheduled run ---------------------------------------------------------------------------
 
 

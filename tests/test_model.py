@@ -32,3 +32,17 @@ def test_heldout_auc_beats_rules_and_scores_are_probabilities(spark):
         F.abs(F.col("fraud_score") - F.col("s2")) > 1e-12
     )
     assert diff.isEmpty()
+
+
+def test_account_risk_rolls_up_scores_and_flags(spark):
+    from ledgerlens.plans import over_tables
+
+    root = data_dir("sf0.001")
+    risk = over_tables.account_risk_scores(spark, root)
+    flagged = q._flagged(spark, root)
+    assert risk.count() == flagged.select("account_from").distinct().count()
+    totals = risk.agg(F.sum("transactions"), F.sum("flagged")).first()
+    summary = over_tables.fraud_summary(spark, root).first()
+    assert (totals[0], totals[1]) == (summary["total"], summary["flagged"])
+    bad = risk.where((F.col("mean_score") > F.col("max_score") + 1e-12) | (F.col("max_score") > 1) | (F.col("mean_score") < 0))
+    assert bad.isEmpty()
