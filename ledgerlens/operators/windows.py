@@ -82,8 +82,8 @@ def trailing_counts(
     midnight.  Rows with a NULL time count the NULL-time rows of their key.
     ``target_rows=None`` keeps one bucket width for every key.  When
     ``rows_upper_bound`` (for example the input table's row count, read from
-    Parquet footers) is at most ``target_rows``, no key can be busy and the
-    width pass is skipped.
+    Parquet footers) is at most ``target_rows``, no key can be busy: the width
+    pass is skipped and undated rows are counted with one window per key.
     """
     lookback = max(c.seconds for c in counts)
     if bucket_seconds < lookback:
@@ -92,7 +92,8 @@ def trailing_counts(
     split = F.col(split_on or ts)
 
     dated = df.where(split.isNotNull()).withColumn(_EPOCH, epoch_seconds(ts))
-    if target_rows is not None and (rows_upper_bound is None or rows_upper_bound > target_rows):
+    small = target_rows is not None and rows_upper_bound is not None and rows_upper_bound <= target_rows
+    if target_rows is not None and not small:
         widths = narrowed_widths(dated, key, bucket_seconds, lookback, target_rows, max_narrowed)
         dated = dated.join(F.broadcast(widths), F.col(key).eqNullSafe(F.col("__wkey")), "left").drop("__wkey")
         width = F.coalesce(F.col("__width"), F.lit(bucket_seconds).cast("long"))
@@ -114,8 +115,14 @@ def trailing_counts(
     )
 
     undated = df.where(split.isNull())
-    per_key = undated.groupBy(F.col(key).alias("__key")).agg(*[F.count(c.measure()).alias(c.name) for c in counts])
-    undated_counts = undated.join(per_key, F.col(key).eqNullSafe(F.col("__key")), "left").select(
-        *columns, *[c.name for c in counts]
-    )
+    if small:
+        # No key can hold more than target_rows rows, so one window group per key is safe
+        # and reads the undated rows once.
+        per_key_frame = Window.partitionBy(key)
+        undated_counts = undated.select(*columns, *[F.count(c.measure()).over(per_key_frame).alias(c.name) for c in counts])
+    else:
+        per_key = undated.groupBy(F.col(key).alias("__key")).agg(*[F.count(c.measure()).alias(c.name) for c in counts])
+        undated_counts = undated.join(per_key, F.col(key).eqNullSafe(F.col("__key")), "left").select(
+            *columns, *[c.name for c in counts]
+        )
     return windowed.unionByName(undated_counts)
