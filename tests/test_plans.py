@@ -24,3 +24,22 @@ def test_both_windows_share_one_exchange_and_one_window(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert text.count("Window [") == 1
     assert "hashpartitioning(account_from#" in text and "__bucket" in text
+
+
+def test_flagging_from_the_zone_prunes_partitions_and_bounds_its_broadcast(spark):
+    import tempfile
+
+    from ledgerlens.sources.zones import read_clean_zone, write_zone
+
+    path = tempfile.mkdtemp(prefix="plan-zone-") + "/clean"
+    write_zone(clean(raw_df(spark, [raw_row(1), raw_row(2, ts="junk")])), path, rebalance=False)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = plan_text(flag_fraud(read_clean_zone(spark, path)))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "PartitionFilters: [isnotnull(transaction_date" in text
+    assert "PartitionFilters: [isnull(transaction_date" in text
+    # Without a row bound the busy-account widths are computed, capped by a top-k, then broadcast.
+    assert "TakeOrderedAndProject(limit=10000" in text and "BroadcastExchange" in text
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
