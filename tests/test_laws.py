@@ -80,3 +80,16 @@ def test_raw_zone_reads_back_every_landed_row(spark, root):
     got = q.read_raw_transactions(spark, root).collect()
     expected = tables.raw_transactions(spark, root).select(*RAW_COLUMNS).collect()
     assert as_multiset(map(tuple, got)) == as_multiset(map(tuple, expected))
+
+
+def test_scheduled_run_delivers_each_alert_once(spark):
+    from compare import data_dir
+
+    root = data_dir("sf0.001")
+    log = q.hourly_orchestrated_run(spark, root).collect()
+    windows = {r["window_end"] for r in log}
+    assert len(windows) == 3 and len(log) == 11 * len(windows)
+    delivered = sum(r["rows"] for r in log if r["step"] == "alert_delivery")
+    expected = q.alert_feed(spark, root).select("transaction_id").distinct().count()
+    assert delivered == expected
+    assert spark.catalog.currentDatabase() == "default"
