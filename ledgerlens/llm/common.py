@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.session import ship_library
 
@@ -19,3 +20,13 @@ def prepare_workers(spark: SparkSession) -> None:
     rows = int(spark.conf.get(ARROW_ROWS_KEY))
     if rows <= 0 or rows > MAX_ARROW_ROWS:
         spark.conf.set(ARROW_ROWS_KEY, str(MAX_ARROW_ROWS))
+
+
+def bounded_sample(labelled: DataFrame, key: str, max_rows: int) -> DataFrame:
+    """About ``max_rows`` rows at most, chosen by a hash of the key, so a rerun picks the same ones.
+
+    All rows are kept while there are no more than ``max_rows``.
+    """
+    share = min(1.0, max_rows / max(1, labelled.count()))
+    unit = F.shiftrightunsigned(F.xxhash64(F.lit("sample"), F.col(key)), 11) / F.lit(float(2**53))
+    return labelled.where(unit < share)

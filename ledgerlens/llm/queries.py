@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import packing, sharding, vector_search
+from ledgerlens.llm import contamination, packing, quality, sharding, toxicity, vector_search
 from ledgerlens.sources.tables import read_table
 
 
@@ -39,3 +39,35 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     return sharding.with_slots(placed, "shard", "doc_id").select(
         "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard"
     )
+
+
+def _training_labels(labels: DataFrame, label: str, folds: int, held_out: int) -> DataFrame:
+    """Labels outside the held-out fold, as ``doc_id, label``."""
+    return labels.where(_fold("doc_id", folds) != held_out).select("doc_id", F.col(label).alias("label"))
+
+
+def _fold(key: str, folds: int):
+    return F.crc32(F.col(key).cast("string")) % folds
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, learned from labels outside one of four folds."""
+    docs = read_table(spark, root, "documents")
+    weights = quality.train(docs, _training_labels(read_table(spark, root, "labels"), "quality", 4, 2))
+    return quality.score(docs, weights).select(
+        "doc_id", (_fold("doc_id", 4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document, learned from labels outside one of five folds."""
+    docs = read_table(spark, root, "documents")
+    model = toxicity.train(docs, _training_labels(read_table(spark, root, "labels"), "toxic", 5, 0))
+    return toxicity.score(docs, model).select(
+        "doc_id", (_fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every benchmark item found in a document, with its place and edits."""
+    return contamination.find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
