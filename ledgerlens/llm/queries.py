@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import contamination, packing, quality, sharding, toxicity, vector_search
+from ledgerlens.llm import contamination, near_duplicates, packing, quality, sharding, toxicity, vector_search
 from ledgerlens.sources.tables import read_table
 
 
@@ -71,3 +71,8 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Every benchmark item found in a document, with its place and edits."""
     return contamination.find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's group of near copies at a similarity of 0.75, and whether it is the one kept."""
+    return near_duplicates.near_duplicates(read_table(spark, root, "documents"))
