@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import contamination, near_duplicates, packing, quality, sharding, toxicity, vector_search
+from ledgerlens.llm import contamination, near_duplicates, packing, quality, repeated_text, sharding, toxicity, vector_search
 from ledgerlens.sources.tables import read_table
 
 
@@ -76,3 +76,12 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's group of near copies at a similarity of 0.75, and whether it is the one kept."""
     return near_duplicates.near_duplicates(read_table(spark, root, "documents"))
+
+
+def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that occur earlier, as a checksum."""
+    cut = repeated_text.remove_repeats(read_table(spark, root, "documents"), length=100)
+    return cut.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
