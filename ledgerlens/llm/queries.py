@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import contamination, near_duplicates, packing, quality, repeated_text, sharding, toxicity, vector_search
+from ledgerlens.llm import contamination, near_duplicates, packing, quality, repeated_passages, repeated_text, sharding, toxicity, vector_search
 from ledgerlens.sources.tables import read_table
 
 
@@ -85,3 +85,8 @@ def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def repeated_passages_found(spark: SparkSession, root: str) -> DataFrame:
+    """Every paragraph that repeats an earlier one, with the document that keeps it."""
+    return repeated_passages.find_repeated_passages(read_table(spark, root, "documents"))

@@ -23,7 +23,7 @@ from ledgerlens.llm.common import bounded_sample, prepare_workers
 
 MAX_TRAINING_ROWS = 50_000
 MAX_LEXICON = 5_000
-PRIOR_SHARE = 0.05
+PRIOR_SHARE = 0.2
 MIN_Z = 4.0
 CACHED_WORDS = 400_000
 _TRIM = re.compile(r"^\W+|\W+$")
@@ -215,3 +215,22 @@ def score(docs: DataFrame, model: ToxicityModel, max_expected: float = 0.01) ->
     """
     prepare_workers(docs.sparkSession)
     return _scan(docs, model, max_expected)
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, at_least: float = 0.5) -> DataFrame:
+    """``docs`` without the rows whose text scores ``at_least``; all columns stay and nothing is shuffled."""
+    prepare_workers(docs.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _Scores(model)
+        for batch in batches:
+            keep = []
+            for text in batch.column("text"):
+                words = (text.as_py() or "").split()
+                scores = np.fromiter(map(known.__getitem__, words), float, len(words))
+                at = np.nonzero(scores > 0)[0]
+                best = max((s for *_, s in maximal_segments(at.tolist(), scores[at].tolist(), model.other)), default=0.0)
+                keep.append(bool(model.chance(best, len(words)) < at_least))
+            yield batch.filter(pa.array(keep, pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

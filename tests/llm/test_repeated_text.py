@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from ledgerlens.llm import repeated_text
+from ledgerlens.llm import repeated_passages, repeated_text
 from ledgerlens.llm.suffixes import equal_windows
 
 
@@ -62,3 +62,37 @@ def test_equal_windows_are_exactly_the_repeated_ones():
         for s in starts.tolist():
             want.setdefault(data[s:s + depth], set()).add(s)
         assert sorted(map(sorted, got.values())) == sorted(sorted(v) for v in want.values() if len(v) > 1)
+
+
+def test_repeated_passages_are_cut(spark):
+    rng = random.Random(12)
+    prose = lambda n: [f"w{rng.randrange(5000)}" for _ in range(n)]
+    passages = [prose(70) for _ in range(4)]
+    rows, holders = [], {}
+    for i in range(60):
+        words = prose(120)
+        if i % 3 == 0:
+            at = rng.randrange(120)
+            holders[i] = i // 3 % 4
+            words[at:at] = passages[holders[i]]
+        rows.append((i, " ".join(words).replace(" w1", "\n\nW1")))
+    rows += [(60, None), (61, ""), (None, rows[0][1]), (62, "x " * 500), (63, rows[1][1])]
+    df = spark.createDataFrame([(*r, 5) for r in rows], "doc_id long, text string, start int")
+    found = repeated_passages.find_repeated_passages(df).collect()
+    firsts = {p: min(i for i in holders if holders[i] == p) for p in range(4)}
+    late = {i for i, p in holders.items() if firsts[p] != i}
+    assert {r["doc_id"] for r in found} - {62} == late | {63}
+    assert all(holders[r["kept_doc_id"]] == holders[r["doc_id"]] for r in found if r["doc_id"] in late)
+    cut = {r["doc_id"]: r["text"] for r in repeated_passages.remove_repeated_passages(df).collect()}
+    for i, text in rows:
+        if i in late:
+            assert len(cut[i].split()) < 120 + 40  # most of the passage went
+            assert set(text.lower().split()) - set(cut[i].lower().split()) <= set(passages[holders[i]]) | {text.lower().split()[0]}
+        elif i not in (62, 63):
+            assert cut[i] == text
+    assert cut[63] is not None and len(cut[63].split()) < 15
+    assert repeated_passages.find_repeated_passages(df.where("false")).collect() == []
+
+
+def test_bands_reach_the_wanted_recall():
+    assert repeated_passages.bands_for(0.75, 0.98) == 3 and repeated_passages.bands_for(0.5, 0.75) == 2
