@@ -65,6 +65,8 @@ def banded_edits(item: bytes, region: bytes, most: int) -> tuple[int, int, int]
     for i, c in enumerate(item, 1):
         # Only diagonals inside the band can stay within the budget.
         low, high = max(0, i - most), min(len(target), i + width)
+        if low > high:  # the text ends before the item can
+            return None
         new = np.full(len(column), most + 1, dtype=np.int64)
         start = origin.copy()
         down = cost[low:high + 1] + 1

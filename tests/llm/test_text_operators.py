@@ -242,3 +242,7 @@ def test_licences_are_matched_and_inherited(spark):
         "a/z/COPYING": ("GPL-3.0", "a/z/COPYING"), "a/z/deep/f": ("GPL-3.0", "a/z/COPYING"), "b/f": (None, None), "top": (None, None),
     }
     assert licences.scan_licences(df.where("false")).collect() == []
+
+
+def test_item_that_starts_at_the_end_of_a_text():
+    assert contamination.banded_edits(b"a passage much longer than its region", b"a pass", 3) is None
