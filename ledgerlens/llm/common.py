@@ -30,3 +30,14 @@ def bounded_sample(labelled: DataFrame, key: str, max_rows: int) -> DataFrame:
     share = min(1.0, max_rows / max(1, labelled.count()))
     unit = F.shiftrightunsigned(F.xxhash64(F.lit("sample"), F.col(key)), 11) / F.lit(float(2**53))
     return labelled.where(unit < share)
+
+
+def texts_of(docs: DataFrame) -> DataFrame:
+    """``doc_id`` (long) and ``text`` (string) of ``docs``.
+
+    Columns of the right type stay bare: an added cast would keep Spark from sharing one shuffle
+    between several joins on the same texts.
+    """
+    wanted = {"doc_id": "bigint", "text": "string"}
+    have = dict(docs.dtypes)
+    return docs.select(*[n if have[n] == kind else F.col(n).cast(kind).alias(n) for n, kind in wanted.items()])

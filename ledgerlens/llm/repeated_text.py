@@ -17,10 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import prepare_workers
-from ledgerlens.llm.shingles import mix
+from ledgerlens.llm.common import prepare_workers, texts_of
+from ledgerlens.llm.shingles import mix, sliding_min
 from ledgerlens.llm.suffixes import equal_windows
-from ledgerlens.session import materialize
 
 LENGTH = 100
 GRAM = 16
@@ -30,16 +29,6 @@ WINDOWS_PER_SORT = 300_000
 RUNS = "doc_id long, first long, last long"
 
 
-def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
-    """The minimum of every ``width`` neighbours, from doubled spans."""
-    span = 1
-    while span * 2 <= width:
-        values = np.minimum(values[: len(values) - span], values[span:])
-        span *= 2
-    rest = width - span
-    return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
-
-
 def anchors(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of strings that share an anchor: (text, start of the first string, number of strings, anchor's gram hash)."""
     sizes = np.array([len(t) for t in texts], dtype=np.int64)
@@ -51,7 +40,7 @@ def anchors(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np
     code = mix(words[:-8] * np.uint64(0x9E3779B97F4A7C15) + mix(words[8:]))
     # Position in the low half: equal hashes go to the leftmost, as in any other text.
     ranked = (code & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(code), dtype=np.uint64)
-    anchor = (_sliding_min(ranked, length - GRAM + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    anchor = (sliding_min(ranked, length - GRAM + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
     text = np.repeat(np.arange(len(texts)), sizes)[: len(anchor)]
     at = np.arange(len(anchor))
     whole = at + length <= (begins + sizes)[text]
@@ -80,8 +69,8 @@ def _anchor_rows(length: int):
     return rows
 
 
-def _contexts(length: int):
-    """The text around every shared anchor, or string hashes around frequent ones."""
+def _contexts(length: int, of_frequent: bool):
+    """The text around every shared anchor, or the hashes of all strings around frequent ones."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,8 +80,10 @@ def _contexts(length: int):
                 parts = places.values
                 for key, place, frequent in zip(parts.field("key").to_pylist(), parts.field("place").to_pylist(), parts.field("frequent").to_pylist()):
                     start, count = place >> 8, place & 255
+                    if frequent != of_frequent:
+                        continue
                     if frequent:
-                        out += [(None, doc, p, 1, hashlib.blake2b(data[p:p + length], digest_size=16).digest()) for p in range(start, start + count)]
+                        out += [(key, doc, p, 1, hashlib.blake2b(data[p:p + length], digest_size=16).digest()) for p in range(start, start + count)]
                     else:
                         out.append((key, doc, start, count, data[start:start + count - 1 + length]))
             if out:
@@ -159,26 +150,28 @@ def _sorter(length: int):
 
 
 def _cut(length: int):
+    kind = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans = []
+            sizes, spans, kept = [], [], []
             for text, runs in zip(batch.column("text"), batch.column("runs")):
-                covered = np.zeros(len((text.as_py() or "").encode("utf-8", "replace")) + 2, dtype=np.int64)
-                if runs.values is not None and len(runs.values):
-                    np.add.at(covered, runs.values.field("first").to_numpy() + 1, 1)
-                    np.add.at(covered, runs.values.field("last").to_numpy() + length + 1, -1)
-                edge = np.diff((np.cumsum(covered) > 0).astype(np.int8))
-                begin, end = np.nonzero(edge == 1)[0], np.nonzero(edge == -1)[0]
-                spans.append([{"start": int(a), "length": int(b - a)} for a, b in zip(begin, end)])
-            kind = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))
-            kept = []
-            for text, cuts in zip(batch.column("text"), spans):
-                data, at, parts = (text.as_py() or "").encode("utf-8", "replace"), 0, []
-                for c in cuts:
-                    parts.append(data[at:c["start"]])
-                    at = c["start"] + c["length"]
-                kept.append(b"".join([*parts, data[at:]]))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([len((t.as_py() or "").encode("utf-8", "replace")) for t in batch.column("text")], pa.int64()), pa.array(spans, kind), pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "removed", "kept"])
+                data = (text.as_py() or "").encode("utf-8", "replace")
+                sizes.append(len(data))
+                spans.append([])
+                if runs.is_valid:
+                    edges = np.zeros(len(data) + 2, dtype=np.int64)
+                    np.add.at(edges, runs.values.field("first").to_numpy() + 1, 1)
+                    np.add.at(edges, runs.values.field("last").to_numpy() + length + 1, -1)
+                    covered = np.cumsum(edges) > 0
+                    turn = np.nonzero(np.diff(covered))[0].tolist()
+                    spans[-1] = [{"start": a, "length": b - a} for a, b in zip(turn[::2], turn[1::2])]
+                    data = np.frombuffer(data, np.uint8)[~covered[1:-1]].tobytes()
+                kept.append(data)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(spans, kind), pa.array(kept, pa.binary())],
+                ["doc_id", "n_bytes", "removed", "kept"],
+            )
 
     return cut
 
@@ -194,24 +187,22 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     ``length`` lies between 24 and 255.
     """
     prepare_workers(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    long = docs.where((F.octet_length("text") >= length) & F.col("doc_id").isNotNull())
-    found = long.mapInArrow(_anchor_rows(length), "key long, doc_id long, place long")
+    docs = texts_of(docs)
+    # Every join below takes its texts from this one frame, so a single shuffle of the texts serves all.
+    texts = docs.where("doc_id is not null")
+    found = texts.where(F.octet_length("text") >= length).mapInArrow(_anchor_rows(length), "key long, doc_id long, place long")
     shared = found.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key", (F.col("n") > FREQUENT).alias("frequent"))
     places = found.join(shared, "key").groupBy("doc_id").agg(F.collect_list(F.struct("key", "place", "frequent")).alias("places"))
-    parted = materialize(docs.join(places, "doc_id", "left"), "shared-anchors")
-    rows = materialize(
-        parted.where("places is not null").mapInArrow(_contexts(length), "key long, doc_id long, start long, count long, context binary"), "contexts"
-    )
-    sorted_runs = rows.where("key is not null").repartition("key").sortWithinPartitions("key").mapInArrow(_sorter(length), RUNS)
-    hashed = rows.where("key is null")
+    context = "key long, doc_id long, start long, count long, context binary"
+    rows = texts.join(places, "doc_id").mapInArrow(_contexts(length, False), context)
+    sorted_runs = rows.repartition("key").sortWithinPartitions("key").mapInArrow(_sorter(length), RUNS)
+    busy = places.where(F.exists("places", lambda p: p["frequent"]))
+    hashed = texts.join(busy, "doc_id").mapInArrow(_contexts(length, True), context)
     firsts = hashed.groupBy("context").agg(F.min(F.struct("doc_id", "start")).alias("earliest"), F.count(F.lit(1)).alias("n")).where("n > 1")
     hashed_runs = hashed.join(firsts, "context").where(F.struct("doc_id", "start") != F.col("earliest")).select(
         "doc_id", F.col("start").alias("first"), F.col("start").alias("last")
     )
     runs = sorted_runs.unionByName(hashed_runs).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
-    schema = "doc_id long, n_bytes long, removed array<struct<start:long,length:long>>, kept binary"
-    none = F.array().cast("array<struct<first:long,last:long>>").alias("runs")
-    untouched = parted.where("places is null").select("doc_id", "text", none).mapInArrow(_cut(length), schema)
-    touched = parted.where("places is not null").select("doc_id", "text").join(runs, "doc_id", "left").mapInArrow(_cut(length), schema)
-    return untouched.unionByName(touched)
+    none = F.lit(None).cast("array<struct<first:long,last:long>>").alias("runs")
+    every = texts.join(runs, "doc_id", "left").select("doc_id", "text", "runs").unionByName(docs.where("doc_id is null").select("doc_id", "text", none))
+    return every.mapInArrow(_cut(length), "doc_id long, n_bytes long, removed array<struct<start:long,length:long>>, kept binary")

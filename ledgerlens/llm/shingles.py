@@ -59,3 +59,13 @@ def min_hashes(shingles: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
 
 def multipliers(count: int, seed: int) -> np.ndarray:
     return np.random.default_rng(seed).integers(0, 2**63, count, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
+    """The minimum of every ``width`` neighbours, from doubled spans."""
+    span = 1
+    while span * 2 <= width:
+        values = np.minimum(values[: len(values) - span], values[span:])
+        span *= 2
+    rest = width - span
+    return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
