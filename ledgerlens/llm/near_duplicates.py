@@ -165,7 +165,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, banding: Banding = Bandi
     identity = ["n_shingles", "print_a", "print_b"]
     worded = sketches.where("n_shingles > 0")
     distinct = materialize(worded.groupBy(*identity).agg(F.min("id").alias("id"), F.first("keys").alias("keys")), "distinct-texts")
-    clusters = connected_components(_candidates(distinct.where("id is not null"), banding.bands), "id", "leader")
+    clusters = connected_components(materialize(_candidates(distinct.where("id is not null"), banding.bands), "candidates"), "id", "leader")
     links = materialize(_verified(docs, clusters, percent), "links")
     groups = connected_components(links, "id", "leader").select(F.col("account").alias("first"), "component_id")
     found = (

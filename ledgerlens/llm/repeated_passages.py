@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import shingles as sh
-from ledgerlens.llm.common import prepare_workers
+from ledgerlens.llm.common import prepare_workers, texts_of
 from ledgerlens.operators.graph import connected_components
+from ledgerlens.session import materialize
 
 REACH = 8
 MIN_WORDS = 9
@@ -37,9 +38,8 @@ def paragraphs(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     runs = sh.rolling(hashes)
     if len(hashes) < sh.WORDS + 1:
         return np.zeros(min(1, len(hashes)), dtype=np.int64), runs
-    top = np.iinfo(np.uint64).max
-    padded = np.concatenate([np.full(REACH, top), runs, np.full(REACH, top)])
-    near = np.lib.stride_tricks.sliding_window_view(padded, REACH).min(1)
+    edge = np.full(REACH, np.iinfo(np.uint64).max)
+    near = sh.sliding_min(np.concatenate([edge, runs, edge]), REACH)
     left, right = near[: len(runs)], near[REACH + 1:][: len(runs)]
     cuts = np.nonzero((runs < left) & (runs <= right))[0]
     return np.append(0, cuts[cuts > 0]), runs
@@ -86,32 +86,56 @@ def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             space = _SPACE[data]
             begins = np.append(np.nonzero(~space & np.append(True, space[:-1]))[0], len(data))
             ends = np.append(starts[1:], len(words))
+            known_spans: dict[int, tuple] = {}
             for key, start in zip(places.values.field("key").to_pylist(), places.values.field("start").to_pylist()):
-                end = int(ends[np.searchsorted(starts, start)])
-                inside = np.unique(runs[start:end - sh.WORDS + 1])
-                out.append((key, doc, int(begins[start]), int(begins[end] - begins[start]), inside.tobytes()))
+                if start not in known_spans:
+                    end = int(ends[np.searchsorted(starts, start)])
+                    inside = np.unique(runs[start:end - sh.WORDS + 1])
+                    known_spans[start] = (int(begins[start]), int(begins[end] - begins[start]), inside.tobytes())
+                out.append((key, doc, *known_spans[start]))
         if out:
             columns = list(zip(*out))
             yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns[:4]), pa.array(columns[4], pa.binary())], ["key", "doc_id", "start", "length", "shingles"])
 
 
-def _linker(percent: int):
-    """Link every paragraph to the first of each kind that it resembles among those sharing its band."""
+def _linker(percent: int, functions: np.ndarray):
+    """Link every paragraph to the first with the same shingles, and different kinds that are similar enough.
+
+    Similar sets share much more than the shingle that brought them together, so a kind is compared
+    only with kinds that share one of its first few other shingles, as many as it can do without.
+    """
+
+    def common_shingle(key: int, own: np.ndarray) -> int:
+        for k, f in enumerate(functions):
+            at = int(np.argmin(own * f))
+            if sh.mix((own[at:at + 1] * f) + np.uint64(k)).view(np.int64)[0] == key:
+                return int(own[at])
+        return -1
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, kinds, same = None, [], {}
+        current, common = None, -1
+        first: dict[bytes, tuple] = {}
+        having: dict[int, list[tuple[frozenset, tuple]]] = {}
         for batch in batches:
             out = []
             for key, doc, start, length, data in zip(*(batch.column(c).to_pylist() for c in ("key", "doc_id", "start", "length", "shingles"))):
+                place = (doc, start, length)
                 if key != current:
-                    current, kinds, same = key, [], {}
-                if data not in same:
-                    own = frozenset(np.frombuffer(data, np.uint64).tolist())
-                    same[data] = [
-                        (d, s, n) for other, d, s, n in kinds if 100 * len(own & other) >= percent * len(own | other)
-                    ] or [(doc, start, length)]
-                    kinds.append((own, doc, start, length))
-                out += [(doc, start, length, *leader) for leader in same[data] if leader != (doc, start, length)]
+                    current, first, having = key, {}, {}
+                    common = common_shingle(key, np.frombuffer(data, np.uint64))
+                if data in first:
+                    if first[data] != place:
+                        out.append((*place, *first[data]))
+                    continue
+                first[data] = place
+                own = np.frombuffer(data, np.uint64).tolist()
+                kind = (frozenset(own), place)
+                spare = len(own) - -(-percent * len(own) // 100) + 1
+                near = {}
+                for shingle in [x for x in own if x != common][:spare]:
+                    near |= {p: s for s, p in having.get(shingle, ())}
+                    having.setdefault(shingle, []).append(kind)
+                out += [(*place, *p) for p, s in near.items() if 100 * len(kind[0] & s) >= percent * len(kind[0] | s)]
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], ["doc_id", "start", "length", "to_doc", "to_start", "to_length"])
 
@@ -130,18 +154,18 @@ def find_repeated_passages(docs: DataFrame, percent: int = PERCENT, recall: floa
     """
     prepare_workers(docs.sparkSession)
     functions = sh.multipliers(bands_for(percent / 100, recall), seed=11)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
+    texts = texts_of(docs).where("doc_id is not null")
     bands = texts.mapInArrow(_band_rows(functions), "key long, doc_id long, start long")
     shared = bands.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
     places = bands.join(shared, "key").groupBy("doc_id").agg(F.collect_list(F.struct("key", "start")).alias("places"))
     rows = texts.join(places, "doc_id").mapInArrow(_spans, "key long, doc_id long, start long, length long, shingles binary")
     links = rows.repartition("key").sortWithinPartitions("key", "doc_id", "start").mapInArrow(
-        _linker(percent), "doc_id long, start long, length long, to_doc long, to_start long, to_length long"
+        _linker(percent, functions), "doc_id long, start long, length long, to_doc long, to_start long, to_length long"
     ).select(
         F.struct("doc_id", "start", "length").alias("passage"),
         F.struct(F.col("to_doc").alias("doc_id"), F.col("to_start").alias("start"), F.col("to_length").alias("length")).alias("earlier"),
     )
-    groups = connected_components(links, "passage", "earlier").where("account <> component_id")
+    groups = connected_components(materialize(links.distinct(), "passage-links"), "passage", "earlier").where("account <> component_id")
     return groups.select("account.*", F.col("component_id.doc_id").alias("kept_doc_id"), F.col("component_id.start").alias("kept_start"))
 
 
