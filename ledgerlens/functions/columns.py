@@ -22,10 +22,12 @@ def event_time(text: str | Column) -> Column:
     """Event time from ``yyyy-MM-dd HH:mm:ss`` text, NULL for anything else.
 
     The parser is strict: unpadded fields, surrounding spaces, a ``T``
-    separator, zone suffixes, fractions, hour 24 and impossible dates all give
-    NULL rather than an error.
+    separator, zone suffixes, fractions, hour 24, signed or five-digit years and
+    impossible dates all give NULL rather than an error.
     """
-    return F.try_to_timestamp(_col(text), F.lit(EVENT_TIME_PATTERN))
+    parsed = F.try_to_timestamp(_col(text), F.lit(EVENT_TIME_PATTERN))
+    # The parser takes a signed year for four digits, so the shape is checked as well.
+    return F.when(_col(text).rlike(r"^[0-9]{4}-"), parsed)
 
 
 def round_cents(amount: str | Column) -> Column:
