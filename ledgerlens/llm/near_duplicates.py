@@ -44,11 +44,10 @@ def _sketcher(banding: Banding):
     side = np.arange(1, 2 * banding.bands + 1, dtype=np.uint64)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = sh.WordHashes()
         for batch in batches:
             rows = []
             for text in batch.column(1):
-                s = sh.shingle_set(text.as_py(), known)
+                s = sh.shingle_set(text.as_py())
                 low = sh.min_hashes(s, functions).reshape(-1, banding.rows)
                 keys = side.copy()
                 for c in range(banding.rows):
@@ -128,9 +127,8 @@ def _verified(docs: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
     """Exact links within candidate clusters, ``BLOCK_ROWS`` texts of a cluster against as many at a time."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = sh.WordHashes()
         for batch in batches:
-            found = pa.array([sh.shingle_set(t.as_py(), known).tobytes() for t in batch.column("text")], pa.binary())
+            found = pa.array([sh.shingle_set(t.as_py()).tobytes() for t in batch.column("text")], pa.binary())
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("id", "cluster", "blocks")), found], ["id", "cluster", "blocks", "shingles"])
 
     blocks = F.ceil(F.col("component_size") / BLOCK_ROWS).cast("int")

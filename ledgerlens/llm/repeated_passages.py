@@ -21,11 +21,10 @@ from ledgerlens.llm.common import prepare_workers, texts_of
 from ledgerlens.operators.graph import connected_components
 from ledgerlens.session import materialize
 
-REACH = 8
-MIN_WORDS = 9
+REACH = 6
+MIN_WORDS = 7
 PERCENT = 75
 RECALL = 0.98
-_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
 def bands_for(similarity: float, recall: float) -> int:
@@ -45,61 +44,57 @@ def paragraphs(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.append(0, cuts[cuts > 0]), runs
 
 
-def _keys(hashes: np.ndarray, functions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First word of every paragraph of ``MIN_WORDS`` or more, and its bands' keys."""
+def _described(data: bytes, functions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Byte start and length of every paragraph of ``MIN_WORDS`` or more, a print of its shingles, and its bands' keys."""
+    hashes, begins = sh.words_of(data)
     starts, runs = paragraphs(hashes)
     long = np.diff(np.append(starts, len(hashes))) >= MIN_WORDS
     if not long.any():
-        return starts[:0], np.zeros((0, len(functions)), dtype=np.int64)
-    values = runs[:, None] * functions
+        none = np.zeros(0, dtype=np.int64)
+        return none, none, none, np.zeros((0, len(functions)), dtype=np.int64)
     # Shingles that run on into the next paragraph belong to neither.
     over = (starts[1:, None] - np.arange(1, sh.WORDS)).ravel()
-    values[over[over >= 0]] = np.iinfo(np.uint64).max
-    low = np.minimum.reduceat(values, np.minimum(starts, len(runs) - 1), axis=0)
-    return starts[long], sh.mix(low[long] + np.arange(len(functions), dtype=np.uint64)).view(np.int64)
-
-
-def _band_rows(functions: np.ndarray):
+    over = over[over >= 0]
+    first = np.minimum(starts, len(runs) - 1)
+    marks = sh.mix(runs)
+    marks[over] = 0
+    low = np.empty((int(long.sum()), len(functions)), dtype=np.uint64)
+    for k, f in enumerate(functions):
+        values = runs * f
+        values[over] = np.iinfo(np.uint64).max
+        low[:, k] = np.minimum.reduceat(values, first)[long]
+    edges = np.append(begins[starts], len(data))
+    keys = sh.mix(low + np.arange(len(functions), dtype=np.uint64)).view(np.int64)
+    return edges[:-1][long], np.diff(edges)[long], np.add.reduceat(marks, first)[long].view(np.int64), keys
+
+
+def _paragraph_rows(functions: np.ndarray):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = sh.WordHashes()
         for batch in batches:
-            found = [_keys(known.of(sh.words_of(t.as_py())), functions) for t in batch.column("text")]
-            counts = [len(s) * len(functions) for s, _ in found]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([k.ravel() for _, k in found])), pa.array(np.repeat(batch.column("doc_id").to_numpy(), counts)),
-                 pa.array(np.concatenate([np.repeat(s, len(functions)) for s, _ in found]))],
-                ["key", "doc_id", "start"],
-            )
+            found = [_described(sh.utf8(text.as_py()), functions) for text in batch.column("text")]
+            if found:
+                start, length, mark, keys = (np.concatenate(x) for x in zip(*found))
+                ids = np.repeat(batch.column("doc_id").to_numpy(), [len(f[0]) for f in found])
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1, dtype=np.int32) * len(functions)), pa.array(keys.ravel()))
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(start), pa.array(length), pa.array(mark), lists], ["doc_id", "start", "length", "print", "keys"])
 
     return rows
 
 
-def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingle set and byte span of every paragraph that shares a band."""
-    known = sh.WordHashes()
+def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The column ``passage`` as a shingle set."""
     for batch in batches:
-        out = []
-        for doc, text, places in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("places")):
-            words = sh.words_of(text.as_py())
-            starts, runs = paragraphs(known.of(words))
-            data = np.frombuffer((text.as_py() or "").encode("utf-8", "replace"), np.uint8)
-            space = _SPACE[data]
-            begins = np.append(np.nonzero(~space & np.append(True, space[:-1]))[0], len(data))
-            ends = np.append(starts[1:], len(words))
-            known_spans: dict[int, tuple] = {}
-            for key, start in zip(places.values.field("key").to_pylist(), places.values.field("start").to_pylist()):
-                if start not in known_spans:
-                    end = int(ends[np.searchsorted(starts, start)])
-                    inside = np.unique(runs[start:end - sh.WORDS + 1])
-                    known_spans[start] = (int(begins[start]), int(begins[end] - begins[start]), inside.tobytes())
-                out.append((key, doc, *known_spans[start]))
-        if out:
-            columns = list(zip(*out))
-            yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns[:4]), pa.array(columns[4], pa.binary())], ["key", "doc_id", "start", "length", "shingles"])
+        passages = batch.column("passage").to_pylist()
+        hashes, begins = sh.words_of(b" ".join(passages))
+        # Words of all passages are hashed at once; each passage then takes its own.
+        edges = np.searchsorted(begins, np.cumsum([0, *(len(p) + 1 for p in passages)]))
+        runs = sh.rolling(hashes)
+        sets = [np.unique(runs[a:b - sh.WORDS + 1]).tobytes() for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())]
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "start", "length", "shared")), pa.array(sets, pa.binary())], ["doc_id", "start", "length", "shared", "shingles"])
 
 
 def _linker(percent: int, functions: np.ndarray):
-    """Link every paragraph to the first with the same shingles, and different kinds that are similar enough.
+    """Link the kinds of paragraph in a band that are similar enough.
 
     Similar sets share much more than the shingle that brought them together, so a kind is compared
     only with kinds that share one of its first few other shingles, as many as it can do without.
@@ -114,28 +109,35 @@ def _linker(percent: int, functions: np.ndarray):
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, common = None, -1
-        first: dict[bytes, tuple] = {}
+        parent: dict[tuple, tuple] = {}
         having: dict[int, list[tuple[frozenset, tuple]]] = {}
+
+        def root(place: tuple) -> tuple:
+            while parent[place] != place:
+                parent[place] = place = parent[parent[place]]
+            return place
+
         for batch in batches:
             out = []
             for key, doc, start, length, data in zip(*(batch.column(c).to_pylist() for c in ("key", "doc_id", "start", "length", "shingles"))):
                 place = (doc, start, length)
                 if key != current:
-                    current, first, having = key, {}, {}
+                    current, parent, having = key, {}, {}
                     common = common_shingle(key, np.frombuffer(data, np.uint64))
-                if data in first:
-                    if first[data] != place:
-                        out.append((*place, *first[data]))
-                    continue
-                first[data] = place
+                parent[place] = place
                 own = np.frombuffer(data, np.uint64).tolist()
-                kind = (frozenset(own), place)
+                kind = frozenset(own)
                 spare = len(own) - -(-percent * len(own) // 100) + 1
-                near = {}
-                for shingle in [x for x in own if x != common][:spare]:
-                    near |= {p: s for s, p in having.get(shingle, ())}
-                    having.setdefault(shingle, []).append(kind)
-                out += [(*place, *p) for p, s in near.items() if 100 * len(kind[0] & s) >= percent * len(kind[0] | s)]
+                # A kind of nothing but the common shingle can only equal others like it.
+                rare = [x for x in own if x != common][:spare] or own
+                for shingle in rare:
+                    for other, p in having.get(shingle, ()):
+                        # Kinds already linked through others need no link of their own.
+                        if root(p) != root(place) and 100 * len(kind & other) >= percent * len(kind | other):
+                            out.append((*place, *p))
+                            parent[root(place)] = root(p)
+                for shingle in rare:
+                    having.setdefault(shingle, []).append((kind, place))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], ["doc_id", "start", "length", "to_doc", "to_start", "to_length"])
 
@@ -155,18 +157,26 @@ def find_repeated_passages(docs: DataFrame, percent: int = PERCENT, recall: floa
     prepare_workers(docs.sparkSession)
     functions = sh.multipliers(bands_for(percent / 100, recall), seed=11)
     texts = texts_of(docs).where("doc_id is not null")
-    bands = texts.mapInArrow(_band_rows(functions), "key long, doc_id long, start long")
-    shared = bands.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    places = bands.join(shared, "key").groupBy("doc_id").agg(F.collect_list(F.struct("key", "start")).alias("places"))
-    rows = texts.join(places, "doc_id").mapInArrow(_spans, "key long, doc_id long, start long, length long, shingles binary")
+    found = materialize(texts.mapInArrow(_paragraph_rows(functions), "doc_id long, start long, length long, print long, keys array<long>"), "paragraphs")
+    place = F.struct("doc_id", "start", "length")
+    # Copies of a paragraph count once after a partial aggregate, however many there are.
+    kinds = materialize(found.groupBy("print", "keys").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")), "paragraph-kinds")
+    bands = kinds.select("first", F.explode("keys").alias("key"))
+    shared = bands.groupBy("key").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("key")
+    candidates = bands.join(shared, "key").groupBy("first").agg(F.collect_list("key").alias("shared")).select("first.*", "shared")
+    passage = F.expr("substring(cast(text as binary), cast(start + 1 as int), cast(length as int))").alias("passage")
+    sets = texts.join(candidates, "doc_id").select("doc_id", "start", "length", "shared", passage).mapInArrow(
+        _shingled, "doc_id long, start long, length long, shared array<long>, shingles binary"
+    )
+    rows = sets.select(F.explode("shared").alias("key"), "doc_id", "start", "length", "shingles")
     links = rows.repartition("key").sortWithinPartitions("key", "doc_id", "start").mapInArrow(
         _linker(percent, functions), "doc_id long, start long, length long, to_doc long, to_start long, to_length long"
-    ).select(
-        F.struct("doc_id", "start", "length").alias("passage"),
-        F.struct(F.col("to_doc").alias("doc_id"), F.col("to_start").alias("start"), F.col("to_length").alias("length")).alias("earlier"),
+    ).select(place.alias("passage"), F.struct(F.col("to_doc").alias("doc_id"), F.col("to_start").alias("start"), F.col("to_length").alias("length")).alias("earlier"))
+    groups = connected_components(materialize(links.distinct(), "passage-links"), "passage", "earlier").select(F.col("account").alias("first"), "component_id")
+    repeated = kinds.join(groups, "first", "left").withColumn("kept", F.coalesce("component_id", "first")).where("n > 1 or kept <> first")
+    return found.join(repeated.select("print", "keys", "kept"), ["print", "keys"]).where(place != F.col("kept")).select(
+        "doc_id", "start", "length", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.start").alias("kept_start")
     )
-    groups = connected_components(materialize(links.distinct(), "passage-links"), "passage", "earlier").where("account <> component_id")
-    return groups.select("account.*", F.col("component_id.doc_id").alias("kept_doc_id"), F.col("component_id.start").alias("kept_start"))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

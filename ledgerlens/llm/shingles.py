@@ -3,29 +3,33 @@
 from __future__ import annotations
 
 import numpy as np
-import xxhash
 
 WORDS = 5
-CACHED_WORDS = 400_000
-_SPREAD = np.random.default_rng(20240607).integers(0, 2**63, WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_RANDOM = np.random.default_rng(20240607)
+_SPREAD = _RANDOM.integers(0, 2**63, WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_PLACES = _RANDOM.integers(0, 2**63, 1024, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_BYTES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
+_BYTES[65:91] = _BYTES[97:123]
+_BYTES[[9, 10, 11, 12, 13, 32]] = 0
 
 
-class WordHashes(dict):
-    """Word (bytes) -> 64-bit hash; emptied when full, so memory stays bounded."""
+def utf8(text: str | None) -> bytes:
+    return (text or "").encode("utf-8", "replace")
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = h = xxhash.xxh3_64_intdigest(word)
-        return h
 
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
-
-
-def words_of(text: str | None) -> list[bytes]:
-    """UTF-8 words between ASCII white space, A-Z in lower case."""
-    return (text or "").encode("utf-8", "replace").lower().split()
+def words_of(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and first byte of every word between ASCII white space; A-Z count as lower case."""
+    codes = _BYTES[np.frombuffer(data, np.uint8)]
+    inside = codes != 0
+    begins = np.nonzero(inside[1:] > inside[:-1])[0] + 1
+    if len(inside) and inside[0]:
+        begins = np.insert(begins, 0, 0)
+    if not len(begins):
+        return codes[:0], begins
+    place = np.arange(begins[0], len(codes)) - np.repeat(begins, np.diff(begins, append=len(codes)))
+    # Weights repeat in very long words, so each repetition shifts them.
+    weights = _PLACES[place % len(_PLACES)] + (place // len(_PLACES)).astype(np.uint64) * _SPREAD[0]
+    return mix(np.add.reduceat(codes[begins[0]:] * weights, begins - begins[0])), begins
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -44,9 +48,9 @@ def rolling(hashes: np.ndarray) -> np.ndarray:
     return mix(total)
 
 
-def shingle_set(text: str | None, known: WordHashes) -> np.ndarray:
+def shingle_set(text: str | None) -> np.ndarray:
     """Sorted distinct shingles of a whole text; empty without words."""
-    return np.unique(rolling(known.of(words_of(text))))
+    return np.unique(rolling(words_of(utf8(text))[0]))
 
 
 def min_hashes(shingles: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
