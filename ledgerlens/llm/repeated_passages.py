@@ -21,10 +21,11 @@ from ledgerlens.llm.common import prepare_workers, texts_of
 from ledgerlens.operators.graph import connected_components
 from ledgerlens.session import materialize
 
-REACH = 6
-MIN_WORDS = 7
+REACH = 8
+MIN_WORDS = 9
 PERCENT = 75
 RECALL = 0.98
+_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
 def bands_for(similarity: float, recall: float) -> int:
@@ -44,9 +45,8 @@ def paragraphs(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.append(0, cuts[cuts > 0]), runs
 
 
-def _described(data: bytes, functions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _described(data: bytes, hashes: np.ndarray, functions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Byte start and length of every paragraph of ``MIN_WORDS`` or more, a print of its shingles, and its bands' keys."""
-    hashes, begins = sh.words_of(data)
     starts, runs = paragraphs(hashes)
     long = np.diff(np.append(starts, len(hashes))) >= MIN_WORDS
     if not long.any():
@@ -63,6 +63,8 @@ def _described(data: bytes, functions: np.ndarray) -> tuple[np.ndarray, np.ndarr
         values = runs * f
         values[over] = np.iinfo(np.uint64).max
         low[:, k] = np.minimum.reduceat(values, first)[long]
+    space = _SPACE[np.frombuffer(data, np.uint8)]
+    begins = np.nonzero(~space & np.append(True, space[:-1]))[0]
     edges = np.append(begins[starts], len(data))
     keys = sh.mix(low + np.arange(len(functions), dtype=np.uint64)).view(np.int64)
     return edges[:-1][long], np.diff(edges)[long], np.add.reduceat(marks, first)[long].view(np.int64), keys
@@ -70,8 +72,10 @@ def _described(data: bytes, functions: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def _paragraph_rows(functions: np.ndarray):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = sh.WordHashes()
         for batch in batches:
-            found = [_described(sh.utf8(text.as_py()), functions) for text in batch.column("text")]
+            texts = [(text.as_py() or "").encode("utf-8", "replace") for text in batch.column("text")]
+            found = [_described(data, known.of(data.lower().split()), functions) for data in texts]
             if found:
                 start, length, mark, keys = (np.concatenate(x) for x in zip(*found))
                 ids = np.repeat(batch.column("doc_id").to_numpy(), [len(f[0]) for f in found])
@@ -83,13 +87,9 @@ def _paragraph_rows(functions: np.ndarray):
 
 def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The column ``passage`` as a shingle set."""
+    known = sh.WordHashes()
     for batch in batches:
-        passages = batch.column("passage").to_pylist()
-        hashes, begins = sh.words_of(b" ".join(passages))
-        # Words of all passages are hashed at once; each passage then takes its own.
-        edges = np.searchsorted(begins, np.cumsum([0, *(len(p) + 1 for p in passages)]))
-        runs = sh.rolling(hashes)
-        sets = [np.unique(runs[a:b - sh.WORDS + 1]).tobytes() for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())]
+        sets = [np.unique(sh.rolling(known.of(p.lower().split()))).tobytes() for p in batch.column("passage").to_pylist()]
         yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "start", "length", "shared")), pa.array(sets, pa.binary())], ["doc_id", "start", "length", "shared", "shingles"])
 
 
