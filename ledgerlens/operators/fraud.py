@@ -83,24 +83,9 @@ def window_counts(t: FraudThresholds = DEFAULT_THRESHOLDS) -> list[TrailingCount
     ]
 
 
-def with_window_counts(
-    clean: DataFrame, t: FraudThresholds = DEFAULT_THRESHOLDS, rows_upper_bound: int | None = None
-) -> DataFrame:
-    """Clean rows plus ``txn_count_1min`` and ``fail_count_5min`` (one shuffle by account).
-
-    ``rows_upper_bound`` is an optional bound on the number of rows (see ``trailing_counts``).
-    """
-    split_on = "transaction_date" if "transaction_date" in clean.columns else None
-    return trailing_counts(
-        clean,
-        window_counts(t),
-        key="account_from",
-        ts="timestamp",
-        bucket_seconds=t.bucket_seconds,
-        split_on=split_on,
-        target_rows=t.rows_per_window_group,
-        rows_upper_bound=rows_upper_bound,
-    )
+def with_window_counts(clean: DataFrame, t: FraudThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Clean rows plus ``txn_count_1min`` and ``fail_count_5min``."""
+    return trailing_counts(clean, window_counts(t), key="account_from", ts="timestamp", bucket_seconds=t.bucket_seconds)
 
 
 def winning_reason(rules: dict[str, Rule], priority: tuple[str, ...]) -> Column:
@@ -108,14 +93,12 @@ def winning_reason(rules: dict[str, Rule], priority: tuple[str, ...]) -> Column:
     return F.coalesce(*[F.when(rules[label].predicate, F.lit(label)) for label in priority])
 
 
-def flag_fraud(
-    clean: DataFrame, t: FraudThresholds = DEFAULT_THRESHOLDS, rows_upper_bound: int | None = None
-) -> DataFrame:
+def flag_fraud(clean: DataFrame, t: FraudThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Every clean row, unchanged, plus ``is_flagged`` and ``flag_reason``.
 
-    The window counts are computed in one shuffle and dropped from the output.
+    The window counts are dropped from the output.
     """
-    scored = with_window_counts(clean, t, rows_upper_bound)
+    scored = with_window_counts(clean, t)
     reason = winning_reason(default_rules(t), t.priority)
     return scored.select(*CLEAN_COLUMNS, reason.alias("flag_reason")).select(
         *CLEAN_COLUMNS, F.col("flag_reason").isNotNull().alias("is_flagged"), "flag_reason"

@@ -1,26 +1,15 @@
-"""Exact trailing-window counts per key that survive hot keys.
+"""Exact trailing-window counts per key that survive hot keys and bursts.
 
-A plain ``Window.partitionBy(account)`` puts every row of an account in one
-window group, so an account holding a third of all rows becomes a single task.
-Here rows are grouped by (key, time bucket) instead.  A row in the last
-``lookback`` seconds of its bucket is also copied into the next bucket as a
-context row, so every frame ``[t - lookback, t]`` is complete inside its
-bucket.  The counts are exact; the context copies are removed afterwards.  The
-extra shuffled volume is about ``lookback / bucket_seconds`` of the input.
-
-Buckets are narrower for very busy keys: a column-pruned pre-aggregate finds
-keys holding more than ``target_rows`` rows per default bucket, and those get
-buckets sized to about ``target_rows`` rows (never narrower than twice the
-look-back).  That table is capped at ``max_narrowed`` keys, so broadcasting it
-has a fixed size bound; keys beyond the cap keep the default width.  Widths
-only change how rows are spread over tasks, never the counts.
+Rows of one key and second always get the same count, so rows are first counted
+per (key, second); the frames then run over those seconds, and the result is
+joined back to the rows.  The seconds are grouped by (key, time bucket).  One in
+the last ``lookback`` seconds of its bucket is also copied into the next bucket
+as context, so every frame ``[t - lookback, t]`` is complete inside its bucket.
+A window group thus holds at most ``bucket_seconds + lookback`` rows, however
+busy the key is.
 
 Rows with a NULL time are peers of each other within their key and of nothing
-else.  They are counted with a partial aggregate per key and joined back, so a
-key with many undated rows stays balanced too.  The two kinds of rows are
-split on ``split_on``, a column that is NULL exactly when the time is: when it
-is the partition column of a date-partitioned zone, each branch reads only its
-own partition folders and the input is read once in total.
+else: they count as one more "second" of the key.
 """
 
 from __future__ import annotations
@@ -50,79 +39,34 @@ class TrailingCount:
         return F.lit(1) if self.where is None else F.when(self.where, F.lit(1))
 
 
-def narrowed_widths(
-    dated: DataFrame, key: str, bucket_seconds: int, lookback: int, target_rows: int, max_narrowed: int
-) -> DataFrame:
-    """``(key, width)`` for the busiest keys, at most ``max_narrowed`` rows."""
-    stats = dated.groupBy(F.col(key).alias("__wkey")).agg(
-        F.count(F.lit(1)).alias("__n"), F.min(_EPOCH).alias("__lo"), F.max(_EPOCH).alias("__hi")
-    )
-    span = F.greatest(F.col("__hi") - F.col("__lo") + F.lit(1), F.lit(bucket_seconds))
-    per_bucket = F.col("__n") * F.lit(bucket_seconds) / span
-    width = F.greatest(F.lit(2 * lookback), F.floor(F.lit(bucket_seconds * target_rows) / per_bucket))
-    busy = stats.where(per_bucket > F.lit(target_rows)).orderBy(per_bucket.desc()).limit(max_narrowed)
-    return busy.select("__wkey", F.least(width, F.lit(bucket_seconds)).cast("long").alias("__width"))
-
-
 def trailing_counts(
     df: DataFrame,
     counts: Sequence[TrailingCount],
     key: str = "account_from",
     ts: str = "timestamp",
     bucket_seconds: int = 3_600,
-    split_on: str | None = None,
-    target_rows: int | None = 2_000_000,
-    max_narrowed: int = 10_000,
-    rows_upper_bound: int | None = None,
 ) -> DataFrame:
-    """Add one ``bigint`` column per ``TrailingCount``, computed in a single shuffle of dated rows.
+    """Add one ``bigint`` column per ``TrailingCount``.
 
     Frames are RANGE frames over whole epoch seconds: both ends inclusive, the
     row itself, same-second rows and repeated rows all count, and frames cross
-    midnight.  Rows with a NULL time count the NULL-time rows of their key.
-    ``target_rows=None`` keeps one bucket width for every key.  When
-    ``rows_upper_bound`` (for example the input table's row count, read from
-    Parquet footers) is at most ``target_rows``, no key can be busy: the width
-    pass is skipped and undated rows are counted with one window per key.
+    midnight.  Rows with a NULL time count the NULL-time rows of their key, and
+    rows with a NULL key count each other.
     """
     lookback = max(c.seconds for c in counts)
     if bucket_seconds < lookback:
         raise ValueError("bucket_seconds must be at least the longest look-back")
-    columns = df.columns
-    split = F.col(split_on or ts)
 
-    dated = df.where(split.isNotNull()).withColumn(_EPOCH, epoch_seconds(ts))
-    small = target_rows is not None and rows_upper_bound is not None and rows_upper_bound <= target_rows
-    if target_rows is not None and not small:
-        widths = narrowed_widths(dated, key, bucket_seconds, lookback, target_rows, max_narrowed)
-        dated = dated.join(F.broadcast(widths), F.col(key).eqNullSafe(F.col("__wkey")), "left").drop("__wkey")
-        width = F.coalesce(F.col("__width"), F.lit(bucket_seconds).cast("long"))
-    else:
-        width = F.lit(bucket_seconds).cast("long")
-    bucket = F.floor(F.col(_EPOCH) / width).cast("long")
-    tail_of_bucket = F.col(_EPOCH) >= (bucket + 1) * width - F.lit(lookback)
-    copies = F.when(tail_of_bucket, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
-    expanded = dated.withColumn(_CONTEXT, F.explode(copies)).withColumn(_BUCKET, bucket + F.col(_CONTEXT))
-    frame = Window.partitionBy(key, _BUCKET).orderBy(_EPOCH)
-    windowed = (
-        expanded.select(
-            *columns,
-            _CONTEXT,
-            *[F.count(c.measure()).over(frame.rangeBetween(-c.seconds, 0)).alias(c.name) for c in counts],
-        )
-        .where(F.col(_CONTEXT) == 0)
-        .drop(_CONTEXT)
+    per_second = df.groupBy(F.col(key).alias("__key"), epoch_seconds(ts).alias(_EPOCH)).agg(
+        *[F.count(c.measure()).alias(c.name) for c in counts]
     )
-
-    undated = df.where(split.isNull())
-    if small:
-        # No key can hold more than target_rows rows, so one window group per key is safe
-        # and reads the undated rows once.
-        per_key_frame = Window.partitionBy(key)
-        undated_counts = undated.select(*columns, *[F.count(c.measure()).over(per_key_frame).alias(c.name) for c in counts])
-    else:
-        per_key = undated.groupBy(F.col(key).alias("__key")).agg(*[F.count(c.measure()).alias(c.name) for c in counts])
-        undated_counts = undated.join(per_key, F.col(key).eqNullSafe(F.col("__key")), "left").select(
-            *columns, *[c.name for c in counts]
-        )
-    return windowed.unionByName(undated_counts)
+    bucket = F.floor(F.col(_EPOCH) / bucket_seconds).cast("long")
+    tail_of_bucket = F.col(_EPOCH) >= (bucket + 1) * bucket_seconds - lookback
+    copies = F.when(tail_of_bucket, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    expanded = per_second.withColumn(_CONTEXT, F.explode(copies)).withColumn(_BUCKET, bucket + F.col(_CONTEXT))
+    frame = Window.partitionBy("__key", _BUCKET).orderBy(_EPOCH)
+    trailing = expanded.select(
+        "__key", _EPOCH, _CONTEXT, *[F.sum(c.name).over(frame.rangeBetween(-c.seconds, 0)).alias(c.name) for c in counts]
+    ).where(F.col(_CONTEXT) == 0)
+    same_second = F.col(key).eqNullSafe(F.col("__key")) & epoch_seconds(ts).eqNullSafe(F.col(_EPOCH))
+    return df.join(trailing, same_second).select(*df.columns, *[c.name for c in counts])

@@ -36,17 +36,12 @@ def _clean(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.clean(_raw(spark, root))
 
 
-def _row_bound(spark: SparkSession, root: str) -> int:
-    """Rows of the landed table: a count answered from Parquet footers, bounding any account's rows."""
-    return _raw(spark, root).count()
-
-
 def _counted(spark: SparkSession, root: str) -> DataFrame:
-    return fraud.with_window_counts(_clean(spark, root), T, _row_bound(spark, root))
+    return fraud.with_window_counts(_clean(spark, root), T)
 
 
 def _flagged(spark: SparkSession, root: str) -> DataFrame:
-    return fraud.flag_fraud(_clean(spark, root), T, _row_bound(spark, root))
+    return fraud.flag_fraud(_clean(spark, root), T)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -188,25 +183,13 @@ def read_raw_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 def trailing_count_1min(spark: SparkSession, root: str) -> DataFrame:
     """Per clean row: transactions of its source account in the trailing minute."""
-    counts = trailing_counts(
-        _clean(spark, root),
-        fraud.window_counts(T)[:1],
-        bucket_seconds=T.bucket_seconds,
-        target_rows=T.rows_per_window_group,
-        rows_upper_bound=_row_bound(spark, root),
-    )
+    counts = trailing_counts(_clean(spark, root), fraud.window_counts(T)[:1], bucket_seconds=T.bucket_seconds)
     return counts.select("transaction_id", "account_from", "timestamp", VELOCITY_COUNT)
 
 
 def trailing_failures_5min(spark: SparkSession, root: str) -> DataFrame:
     """Per clean row: failures of its source account in the trailing five minutes."""
-    counts = trailing_counts(
-        _clean(spark, root),
-        fraud.window_counts(T)[1:],
-        bucket_seconds=T.bucket_seconds,
-        target_rows=T.rows_per_window_group,
-        rows_upper_bound=_row_bound(spark, root),
-    )
+    counts = trailing_counts(_clean(spark, root), fraud.window_counts(T)[1:], bucket_seconds=T.bucket_seconds)
     return counts.select("transaction_id", "account_from", "timestamp", "status", FAILURE_COUNT)
 
 

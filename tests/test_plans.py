@@ -1,4 +1,4 @@
-"""Physical plan shape: cleaning never shuffles, flagging shuffles once for both windows."""
+"""Physical plan shape: cleaning never shuffles, flagging reads its input twice and runs one window."""
 
 from rows import raw_df, raw_row
 
@@ -15,31 +15,21 @@ def test_cleaning_is_one_stage(spark):
     assert "Exchange" not in plan_text(df)
 
 
-def test_both_windows_share_one_exchange_and_one_window(spark):
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        df = flag_fraud(clean(raw_df(spark, [raw_row(1), raw_row(2, ts="junk")])))
-        text = plan_text(df)
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert text.count("Window [") == 1
-    assert "hashpartitioning(account_from#" in text and "__bucket" in text
-
-
-def test_flagging_from_the_zone_prunes_partitions_and_bounds_its_broadcast(spark):
+def test_flagging_scans_twice_with_one_window_and_no_forced_broadcast(spark):
     import tempfile
 
     from ledgerlens.sources.zones import read_clean_zone, write_zone
 
     path = tempfile.mkdtemp(prefix="plan-zone-") + "/clean"
     write_zone(clean(raw_df(spark, [raw_row(1), raw_row(2, ts="junk")])), path, rebalance=False)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         text = plan_text(flag_fraud(read_clean_zone(spark, path)))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert "PartitionFilters: [isnotnull(transaction_date" in text
-    assert "PartitionFilters: [isnull(transaction_date" in text
-    # Without a row bound the busy-account widths are computed, capped by a top-k, then broadcast.
-    assert "TakeOrderedAndProject(limit=10000" in text and "BroadcastExchange" in text
-    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert text.count("FileScan parquet") == 2
+    assert text.count("Window [") == 1 and "__bucket" in text
+    assert "Broadcast" not in text and "CartesianProduct" not in text

@@ -24,11 +24,8 @@ def brute_force(rows, seconds, failed_only):
     return out
 
 
-@pytest.mark.parametrize(
-    "bucket_seconds,target_rows,bound",
-    [(300, None, None), (450, None, None), (3600, None, None), (3600, 20, None), (3600, 20, 10), (3600, 2_000_000, None)],
-)
-def test_trailing_counts_match_brute_force(spark, bucket_seconds, target_rows, bound):
+@pytest.mark.parametrize("bucket_seconds", [300, 450, 3600])
+def test_trailing_counts_match_brute_force(spark, bucket_seconds):
     rng = random.Random(bucket_seconds)
     base = dt.datetime(2025, 2, 10, 23, 50)
     rows = []
@@ -38,12 +35,13 @@ def test_trailing_counts_match_brute_force(spark, bucket_seconds, target_rows, b
         ts = None if rng.random() < 0.05 else base + dt.timedelta(seconds=rng.randrange(0, 1500))
         status = "failed" if rng.random() < 0.4 else "success"
         rows.append((f"T{i}", acct, ts, status))
+    # A burst of one hour on an account that is quiet for the next two months.
+    rows += [(f"B{i}", "BURST", base + dt.timedelta(seconds=rng.randrange(3600)), "failed") for i in range(900)]
+    rows += [("B900", "BURST", base + dt.timedelta(days=60), "failed"), ("N1", None, base, "failed"), ("N2", None, base, "failed")]
     rows += [rows[3], rows[3]]  # repeated rows count each time
     df = spark.createDataFrame(rows, "transaction_id string, account_from string, timestamp timestamp, status string")
     counts = [TrailingCount("n60", 60), TrailingCount("f300", 300, F.col("status") == "failed")]
-    got = trailing_counts(
-        df, counts, bucket_seconds=bucket_seconds, target_rows=target_rows, rows_upper_bound=bound
-    ).collect()
+    got = trailing_counts(df, counts, bucket_seconds=bucket_seconds).collect()
     got_pairs = sorted((r["transaction_id"], r["n60"], r["f300"]) for r in got)
     n60 = brute_force(rows, 60, False)
     f300 = brute_force(rows, 300, True)
@@ -55,17 +53,3 @@ def test_bucket_must_cover_lookback(spark):
     df = spark.createDataFrame([], "transaction_id string, account_from string, timestamp timestamp")
     with pytest.raises(ValueError):
         trailing_counts(df, [TrailingCount("n", 300)], bucket_seconds=60)
-
-
-def test_busy_keys_get_narrower_buckets(spark):
-    import datetime as dt
-
-    from ledgerlens.operators.windows import narrowed_widths
-
-    base = dt.datetime(2025, 2, 10)
-    rows = [("HOT", base + dt.timedelta(seconds=i)) for i in range(0, 3600, 4)] + [("COLD", base)]
-    df = spark.createDataFrame(rows, "account_from string, timestamp timestamp").withColumn(
-        "__epoch", F.unix_seconds("timestamp")
-    )
-    widths = {r["__wkey"]: r["__width"] for r in narrowed_widths(df, "account_from", 3600, 300, 100, 10).collect()}
-    assert set(widths) == {"HOT"} and 600 <= widths["HOT"] < 3600
