@@ -110,7 +110,7 @@ def _linker(percent: int, functions: np.ndarray):
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, common = None, -1
         parent: dict[tuple, tuple] = {}
-        having: dict[int, list[tuple[frozenset, tuple]]] = {}
+        having: dict[int, dict[tuple, list[tuple[frozenset, tuple]]]] = {}
 
         def root(place: tuple) -> tuple:
             while parent[place] != place:
@@ -130,14 +130,23 @@ def _linker(percent: int, functions: np.ndarray):
                 spare = len(own) - -(-percent * len(own) // 100) + 1
                 # A kind of nothing but the common shingle can only equal others like it.
                 rare = [x for x in own if x != common][:spare] or own
+                tried = set()
                 for shingle in rare:
-                    for other, p in having.get(shingle, ()):
-                        # Kinds already linked through others need no link of their own.
-                        if root(p) != root(place) and 100 * len(kind & other) >= percent * len(kind | other):
-                            out.append((*place, *p))
-                            parent[root(place)] = root(p)
+                    groups = having.setdefault(shingle, {})
+                    for old in [g for g in groups if parent[g] != g]:
+                        groups.setdefault(root(old), []).extend(groups.pop(old))
+                    # One link to a group of linked kinds is enough, so the rest of it is not compared.
+                    for group, members in groups.items():
+                        if root(group) == root(place):
+                            continue
+                        for other, p in members:
+                            if p not in tried and 100 * len(kind & other) >= percent * len(kind | other):
+                                out.append((*place, *p))
+                                parent[root(place)] = root(group)
+                                break
+                            tried.add(p)
                 for shingle in rare:
-                    having.setdefault(shingle, []).append((kind, place))
+                    having[shingle].setdefault(root(place), []).append((kind, place))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], ["doc_id", "start", "length", "to_doc", "to_start", "to_length"])
 
