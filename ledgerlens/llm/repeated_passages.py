@@ -25,6 +25,9 @@ REACH = 8
 MIN_WORDS = 9
 PERCENT = 75
 RECALL = 0.98
+BLOCK_KINDS = 4000
+SETS_PER_PASS = 20_000
+PAIRS_PER_PASS = 100_000
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
@@ -93,67 +96,101 @@ def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "start", "length", "shared")), pa.array(sets, pa.binary())], ["doc_id", "start", "length", "shared", "shingles"])
 
 
-def _linker(percent: int, functions: np.ndarray):
-    """Link the kinds of paragraph in a band that are similar enough.
-
-    Similar sets share much more than the shingle that brought them together, so a kind is compared
-    only with kinds that share one of its first few other shingles, as many as it can do without.
+def _similar_pairs(a: np.ndarray, b: np.ndarray, size: np.ndarray, first: np.ndarray, values: np.ndarray, cells: np.ndarray, width: int, percent: int) -> np.ndarray:
+    """Which pairs of sets ``a[i], b[i]`` have the wanted similarity, by looking up every value of ``a`` in ``b``."""
+    out = []
+    for part in range(0, len(a), PAIRS_PER_PASS):
+        x, y = a[part:part + PAIRS_PER_PASS], b[part:part + PAIRS_PER_PASS]
+        x, y = np.where(size[x] <= size[y], x, y), np.where(size[x] <= size[y], y, x)
+        ends = np.cumsum(size[x])
+        at = np.arange(ends[-1]) + np.repeat(first[x] - ends + size[x], size[x])
+        wanted = np.repeat(y, size[x]) * width + values[at]
+        common = np.add.reduceat(cells[np.minimum(np.searchsorted(cells, wanted), len(cells) - 1)] == wanted, ends - size[x], dtype=np.int64)
+        out.append(100 * common >= percent * (size[x] + size[y] - common))
+    return np.concatenate(out)
+
+
+def _joined(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Component labels after linking ``a[i]`` with ``b[i]``; a component is named by its smallest member."""
+    while True:
+        x, y = label[a], label[b]
+        apart = x != y
+        if not apart.any():
+            return label
+        to = np.arange(len(label))
+        np.minimum.at(to, np.maximum(x, y)[apart], np.minimum(x, y)[apart])
+        while (to[to] != to).any():
+            to = to[to]
+        label = to[label]
+
+
+def linked_groups(band: np.ndarray, size: np.ndarray, shingles: np.ndarray, percent: int) -> np.ndarray:
+    """For every set, the first set it is connected to by similar sets of its own band.
+
+    ``shingles`` holds all sets end to end.  Similar sets share one of their rarest shingles, so only
+    those bring sets together; what a whole band has in common does not.  Sets that are connected
+    already are not compared again.
     """
-
-    def common_shingle(key: int, own: np.ndarray) -> int:
-        for k, f in enumerate(functions):
-            at = int(np.argmin(own * f))
-            if sh.mix((own[at:at + 1] * f) + np.uint64(k)).view(np.int64)[0] == key:
-                return int(own[at])
-        return -1
+    row = np.repeat(np.arange(len(size)), size)
+    _, value, count = np.unique(sh.mix(shingles + sh.mix(band.view(np.uint64))[row]), return_inverse=True, return_counts=True)
+    value = value[np.lexsort((value, count[value], row))]
+    first = np.cumsum(size) - size
+    needed = -(-percent * size // 100)
+    rare = (np.arange(len(row)) - first[row] <= (size - needed)[row]) & (count[value] > 1)
+    cells = np.sort(row * len(count) + value)
+    member, key = row[rare], value[rare]
+    by = np.lexsort((member, key))
+    member, key = member[by], key[by]
+    label = np.arange(len(size))
+    # In every pass the first set of each list meets the rest of it and then leaves.
+    while len(member):
+        head = np.nonzero(np.append(True, key[1:] != key[:-1]))[0]
+        length = np.diff(np.append(head, len(key)))
+        a = np.repeat(member[head], length)
+        apart = label[a] != label[member]
+        if apart.any():
+            pairs = np.unique(a[apart] * len(size) + member[apart])
+            a, b = pairs // len(size), pairs % len(size)
+            similar = _similar_pairs(a, b, size, first, value, cells, len(count), percent)
+            label = _joined(label, a[similar], b[similar])
+        # A list that is one component has nothing left to decide.
+        groups = label[member]
+        open_lists = np.minimum.reduceat(groups, head) != np.maximum.reduceat(groups, head)
+        keep = np.repeat(open_lists, length)
+        keep[head] = False
+        member, key = member[keep], key[keep]
+    return label
+
+
+def _linker(percent: int):
+    def settle(table: pa.Table) -> pa.RecordBatch:
+        places = [table.column(c).to_numpy() for c in ("doc_id", "start", "length")]
+        data = table.column("shingles").to_pylist()
+        size = np.array([len(d) // 8 for d in data], dtype=np.int64)
+        label = linked_groups(table.column("band").to_numpy(), size, np.frombuffer(b"".join(data), np.uint64), percent)
+        moved = np.nonzero(label != np.arange(len(label)))[0]
+        columns = [p[moved] for p in places] + [p[label[moved]] for p in places]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "start", "length", "to_doc", "to_start", "to_length"])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, common = None, -1
-        parent: dict[tuple, tuple] = {}
-        having: dict[int, dict[tuple, list[tuple[frozenset, tuple]]]] = {}
-
-        def root(place: tuple) -> tuple:
-            while parent[place] != place:
-                parent[place] = place = parent[parent[place]]
-            return place
-
+        """Rows arrive by band; whole bands are settled together, many small ones at a time."""
+        waiting: list[pa.RecordBatch] = []
         for batch in batches:
-            out = []
-            for key, doc, start, length, data in zip(*(batch.column(c).to_pylist() for c in ("key", "doc_id", "start", "length", "shingles"))):
-                place = (doc, start, length)
-                if key != current:
-                    current, parent, having = key, {}, {}
-                    common = common_shingle(key, np.frombuffer(data, np.uint64))
-                parent[place] = place
-                own = np.frombuffer(data, np.uint64).tolist()
-                kind = frozenset(own)
-                spare = len(own) - -(-percent * len(own) // 100) + 1
-                # A kind of nothing but the common shingle can only equal others like it.
-                rare = [x for x in own if x != common][:spare] or own
-                tried = set()
-                for shingle in rare:
-                    groups = having.setdefault(shingle, {})
-                    for old in [g for g in groups if parent[g] != g]:
-                        groups.setdefault(root(old), []).extend(groups.pop(old))
-                    # One link to a group of linked kinds is enough, so the rest of it is not compared.
-                    for group, members in groups.items():
-                        if root(group) == root(place):
-                            continue
-                        for other, p in members:
-                            if p not in tried and 100 * len(kind & other) >= percent * len(kind | other):
-                                out.append((*place, *p))
-                                parent[root(place)] = root(group)
-                                break
-                            tried.add(p)
-                for shingle in rare:
-                    having[shingle].setdefault(root(place), []).append((kind, place))
-            if out:
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], ["doc_id", "start", "length", "to_doc", "to_start", "to_length"])
+            waiting.append(batch)
+            if sum(b.num_rows for b in waiting) >= SETS_PER_PASS:
+                table = pa.Table.from_batches(waiting)
+                band = table.column("band").to_numpy()
+                whole = int(np.searchsorted(band, band[-1]))
+                if whole:
+                    yield settle(table.slice(0, whole))
+                    waiting = table.slice(whole).to_batches()
+        if sum(b.num_rows for b in waiting):
+            yield settle(pa.Table.from_batches(waiting))
 
     return link
 
 
-def find_repeated_passages(docs: DataFrame, percent: int = PERCENT, recall: float = RECALL) -> DataFrame:
+def find_repeated_passages(docs: DataFrame, percent: int = PERCENT, recall: float = RECALL, block_kinds: int = BLOCK_KINDS) -> DataFrame:
     """Paragraphs that repeat an earlier one: ``doc_id, start, length, kept_doc_id, kept_start``.
 
     ``docs`` has ``doc_id`` (long, one row each) and ``text``; other columns are ignored.
@@ -161,7 +198,8 @@ def find_repeated_passages(docs: DataFrame, percent: int = PERCENT, recall: floa
     five-word shingles reaches ``percent``; of every group of linked paragraphs the first by
     document and place is kept and each other one gives a row.  ``start`` and ``length`` are UTF-8
     bytes of the text.  A pair at the threshold is found with a chance of ``recall``, an exact copy
-    always.  Null and empty texts and null ids have no paragraphs; an empty table gives no rows.
+    always.  A task compares at most about twice ``block_kinds`` different paragraphs of a band with
+    each other.  Null and empty texts and null ids have no paragraphs; an empty table gives no rows.
     """
     prepare_workers(docs.sparkSession)
     functions = sh.multipliers(bands_for(percent / 100, recall), seed=11)
@@ -171,15 +209,22 @@ def find_repeated_passages(docs: DataFrame, percent: int = PERCENT, recall: floa
     # Copies of a paragraph count once after a partial aggregate, however many there are.
     kinds = materialize(found.groupBy("print", "keys").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")), "paragraph-kinds")
     bands = kinds.select("first", F.explode("keys").alias("key"))
-    shared = bands.groupBy("key").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("key")
-    candidates = bands.join(shared, "key").groupBy("first").agg(F.collect_list("key").alias("shared")).select("first.*", "shared")
+    # A band of very many kinds is dealt into blocks, and every two blocks meet in a task of their own.
+    blocks = F.ceil(F.count(F.lit(1)) / block_kinds).cast("int").alias("blocks")
+    shared = bands.groupBy("key").agg(F.count(F.lit(1)).alias("kinds"), blocks).where("kinds > 1").select("key", "blocks")
+    candidates = bands.join(shared, "key").groupBy("first").agg(F.collect_list(F.struct("key", "blocks")).alias("shared")).select("first.*", "shared")
     passage = F.expr("substring(cast(text as binary), cast(start + 1 as int), cast(length as int))").alias("passage")
     sets = texts.join(candidates, "doc_id").select("doc_id", "start", "length", "shared", passage).mapInArrow(
-        _shingled, "doc_id long, start long, length long, shared array<long>, shingles binary"
+        _shingled, "doc_id long, start long, length long, shared array<struct<key:long,blocks:int>>, shingles binary"
+    )
+    block = F.pmod(F.xxhash64("doc_id", "start"), F.col("blocks")).cast("int")
+    rows = (
+        sets.select(F.inline("shared"), "doc_id", "start", "length", "shingles").withColumn("block", block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select(F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("band"), "doc_id", "start", "length", "shingles")
     )
-    rows = sets.select(F.explode("shared").alias("key"), "doc_id", "start", "length", "shingles")
-    links = rows.repartition("key").sortWithinPartitions("key", "doc_id", "start").mapInArrow(
-        _linker(percent, functions), "doc_id long, start long, length long, to_doc long, to_start long, to_length long"
+    links = rows.repartition("band").sortWithinPartitions("band", "doc_id", "start").mapInArrow(
+        _linker(percent), "doc_id long, start long, length long, to_doc long, to_start long, to_length long"
     ).select(place.alias("passage"), F.struct(F.col("to_doc").alias("doc_id"), F.col("to_start").alias("start"), F.col("to_length").alias("length")).alias("earlier"))
     groups = connected_components(materialize(links.distinct(), "passage-links"), "passage", "earlier").select(F.col("account").alias("first"), "component_id")
     repeated = kinds.join(groups, "first", "left").withColumn("kept", F.coalesce("component_id", "first")).where("n > 1 or kept <> first")

@@ -96,3 +96,38 @@ def test_repeated_passages_are_cut(spark):
 
 def test_bands_reach_the_wanted_recall():
     assert repeated_passages.bands_for(0.75, 0.98) == 3 and repeated_passages.bands_for(0.5, 0.75) == 2
+
+
+def test_linked_groups_match_brute_force():
+    rng = np.random.default_rng(5)
+    sets, band = [], []
+    for b in range(40):
+        base = rng.integers(0, 2**63, 14, dtype=np.uint64)
+        for _ in range(int(rng.integers(1, 25))):
+            # Variants of one passage, some with much text of their own.
+            kept = base[rng.random(14) < rng.choice([0.3, 0.9, 1.0])]
+            own = rng.integers(0, 2**63, int(rng.integers(0, 5)) + (len(kept) == 0), dtype=np.uint64)
+            sets.append(np.unique(np.concatenate([kept, own])))
+            band.append(b)
+    label = repeated_passages.linked_groups(np.array(band), np.array([len(s) for s in sets]), np.concatenate(sets), 75)
+    want = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            common = len(np.intersect1d(a, sets[j]))
+            if band[i] == band[j] and 100 * common >= 75 * (len(a) + len(sets[j]) - common):
+                low, high = sorted((want[i], want[j]))
+                want = [low if w == high else w for w in want]
+    assert label.tolist() == want and len(set(want)) < len(want)
+
+
+def test_blocks_of_a_busy_band_find_the_same_passages(spark):
+    rng = random.Random(3)
+    passage = [f"w{rng.randrange(5000)}" for _ in range(60)]
+    rows = []
+    for i in range(50):
+        words = list(passage)
+        words[rng.randrange(60)] = f"edit{i}"
+        rows.append((i, " ".join([f"v{rng.randrange(5000)}" for _ in range(40)] + words)))
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    whole, blocks = (repeated_passages.find_repeated_passages(df, block_kinds=n).collect() for n in (4000, 7))
+    assert whole and sorted(whole) == sorted(blocks)
