@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from ledgerlens.config import EVENT_TIME_PATTERN, REQUIRED_COLUMNS
 
 INF = float("inf")
+#: Doubles from here on are further apart than a cent.
+LARGE_AMOUNT = 1e15
+CENTS_UNIT = 1_000_000_000
+MONEY_PARTS = ("__cents_high", "__cents_low", "__large", "__pos_inf", "__neg_inf", "__nan")
 
 
 def _col(c: str | Column) -> Column:
@@ -62,27 +66,33 @@ def epoch_seconds(ts: str | Column) -> Column:
 
 
 def cents(amount: str | Column) -> Column:
-    """A finite cent-rounded amount as exact integer cents (NULL otherwise)."""
+    """An amount below ``LARGE_AMOUNT`` as exact integer cents (NULL otherwise)."""
     c = _col(amount)
-    return F.when(is_finite(c), F.round(c * F.lit(100.0)).cast("long"))
+    return F.when(is_finite(c) & (F.abs(c) < LARGE_AMOUNT), F.round(c * F.lit(100.0)).cast("long"))
 
 
-MONEY_PARTS = ("__cents", "__pos_inf", "__neg_inf", "__nan")
+def _money_aggregates(amount: str | Column) -> list[Column]:
+    c = _col(amount)
+    exact = cents(c)
+    low = exact % F.lit(CENTS_UNIT)
+    return [
+        F.sum(((exact - low) / F.lit(CENTS_UNIT)).cast("long")),
+        F.sum(low),
+        F.sum(F.when(is_finite(c) & (F.abs(c) >= LARGE_AMOUNT), c)),
+        F.count_if(c == F.lit(INF)),
+        F.count_if(c == F.lit(-INF)),
+        F.count_if(F.isnan(c)),
+    ]
 
 
 def money_parts(amount: str | Column) -> list[Column]:
     """Aggregates that a money sum is built from; each can be summed again later.
 
     Keeping the parts lets a job pre-aggregate per key and date and roll the
-    parts up further (by summing them) without losing exactness.
+    parts up further (by summing them) without losing exactness.  Cents are
+    summed as billions and remainder, so that neither sum outgrows 64 bits.
     """
-    c = _col(amount)
-    return [
-        F.sum(cents(c)).alias(MONEY_PARTS[0]),
-        F.count_if(c == F.lit(INF)).alias(MONEY_PARTS[1]),
-        F.count_if(c == F.lit(-INF)).alias(MONEY_PARTS[2]),
-        F.count_if(F.isnan(c)).alias(MONEY_PARTS[3]),
-    ]
+    return [part.alias(name) for part, name in zip(_money_aggregates(amount), MONEY_PARTS)]
 
 
 def rolled_money_parts() -> list[Column]:
@@ -90,36 +100,30 @@ def rolled_money_parts() -> list[Column]:
     return [F.sum(name).alias(name) for name in MONEY_PARTS]
 
 
-def money_from_parts(
-    cents_sum: str | Column = MONEY_PARTS[0],
-    pos_inf: str | Column = MONEY_PARTS[1],
-    neg_inf: str | Column = MONEY_PARTS[2],
-    nan: str | Column = MONEY_PARTS[3],
-) -> Column:
+def money_from_parts(*parts: str | Column) -> Column:
     """The money sum from its parts: NaN if any NaN or both infinities, else an
     infinity if present, else the exact cents as a double (NULL with no amounts)."""
-    c, p, n, q = (_col(x) for x in (cents_sum, pos_inf, neg_inf, nan))
+    high, low, large, p, n, q = (_col(x) for x in parts or MONEY_PARTS)
+    total = high.cast("decimal(19,0)") * F.lit(CENTS_UNIT).cast("decimal(10,0)") + low.cast("decimal(19,0)")
+    exact = total.cast("double") / F.lit(100.0)
     return (
         F.when(q > 0, F.lit(float("nan")))
         .when((p > 0) & (n > 0), F.lit(float("nan")))
         .when(p > 0, F.lit(INF))
         .when(n > 0, F.lit(-INF))
-        .otherwise(c.cast("double") / F.lit(100.0))
+        .otherwise(F.coalesce(exact + large, exact, large))
     )
 
 
 def money_sum(amount: str | Column) -> Column:
     """Sum of money amounts that does not depend on row order.
 
-    Finite amounts are summed as exact integer cents (an overflow raises under
-    ANSI mode instead of wrapping); the result is then a double again.  Any NaN,
-    or both infinities, give NaN; otherwise an infinite amount makes the sum
-    infinite.  A group with no non-NULL amount sums to NULL.
+    Amounts below ``LARGE_AMOUNT`` are summed as exact integer cents; the result
+    is then a double again.  Larger ones have no exact cents and are summed as
+    doubles.  Any NaN, or both infinities, give NaN; otherwise an infinite
+    amount makes the sum infinite.  A group with no non-NULL amount sums to NULL.
     """
-    c = _col(amount)
-    return money_from_parts(
-        F.sum(cents(c)), F.count_if(c == F.lit(INF)), F.count_if(c == F.lit(-INF)), F.count_if(F.isnan(c))
-    )
+    return money_from_parts(*_money_aggregates(amount))
 
 
 def flag_rate(flagged: str | Column, total: str | Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.config import RULE_LABELS
-from ledgerlens.functions.columns import cents, flag_rate, is_finite, money_sum
+from ledgerlens.functions.columns import flag_rate, is_finite, money_sum
 
 # The columns an alert carries downstream.
 ALERT_COLUMNS = ("transaction_id", "amount", "channel", "status", "flag_reason")
@@ -211,24 +211,15 @@ def counterparty_pairs(clean: DataFrame) -> DataFrame:
 def account_amount_outliers(clean: DataFrame, min_rows: int = 10, sigmas: float = 3.0) -> DataFrame:
     """Rows far above their source account's mean amount.
 
-    Per-account statistics come from exact integer-cent sums (so they do not
-    depend on row order) in a partial aggregate; they are joined back to the
-    rows, which adaptive execution can broadcast or split when one account is
+    Per-account statistics come from a partial aggregate; they are joined back
+    to the rows, which adaptive execution can broadcast or split when one account is
     hot.
     """
 
     finite = clean.where(is_finite("amount"))
-    c = cents("amount").cast("decimal(38,0)")
     stats = finite.groupBy(F.col("account_from").alias("__acct")).agg(
-        F.count(F.lit(1)).alias("__n"), F.sum(c).alias("__s1"), F.sum(c * c).alias("__s2")
+        F.count(F.lit(1)).alias("__n"), F.avg("amount").alias("account_mean"), F.stddev_pop("amount").alias("account_stddev")
     ).where(F.col("__n") >= min_rows)
-    n = F.col("__n").cast("decimal(38,0)")
-    var_num = (n * F.col("__s2") - F.col("__s1") * F.col("__s1")).cast("double")
-    stats = stats.select(
-        "__acct",
-        (F.col("__s1").cast("double") / F.col("__n") / F.lit(100.0)).alias("account_mean"),
-        (F.sqrt(F.greatest(var_num, F.lit(0.0))) / F.col("__n") / F.lit(100.0)).alias("account_stddev"),
-    )
     joined = finite.join(stats, F.col("account_from") == F.col("__acct"), "inner")
     return joined.where(F.col("amount") > F.col("account_mean") + F.lit(sigmas) * F.col("account_stddev")).select(
         "transaction_id", "account_from", "amount", "account_mean", "account_stddev"
@@ -277,7 +268,7 @@ def new_payee_transfers(clean: DataFrame) -> DataFrame:
         F.min("timestamp").alias("__first")
     )
     means = clean.where(is_finite("amount")).groupBy(F.col("account_from").alias("__a")).agg(
-        (F.sum(cents("amount")).cast("double") / F.count(F.lit(1)) / F.lit(100.0)).alias("account_mean")
+        (money_sum("amount") / F.count(F.lit(1))).alias("account_mean")
     )
     first_rows = dated.join(
         firsts,

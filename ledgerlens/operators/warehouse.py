@@ -64,10 +64,10 @@ def latest_versions(snapshots: DataFrame, key: str, columns: Sequence[str], vers
     key with many versions is reduced inside each task.  Ties on the version are
     broken by the other columns, deterministically.
     """
-    rest = [c for c in columns if c != key]
+    rest = [c for c in columns if c not in (key, version)]
     pick = F.max(F.struct(F.col(version), *[F.col(c) for c in rest])).alias("v")
     latest = snapshots.where(F.col(key).isNotNull()).groupBy(key).agg(pick)
-    return latest.select(key, *[F.col(f"v.{c}").alias(c) for c in rest])
+    return latest.select(*[F.col(key if c == key else f"v.{c}").alias(c) for c in columns])
 
 
 def dim_customers(profiles: DataFrame) -> DataFrame:

@@ -19,10 +19,10 @@ from ledgerlens.config import DEFAULT_THRESHOLDS, FAILURE_COUNT, VELOCITY_COUNT
 from ledgerlens.functions.columns import event_time, money_from_parts, money_parts, money_sum, rolled_money_parts, round_cents
 from ledgerlens.operators import alerts, approx, cleaning, fraud, graph, model, quality, reports, warehouse
 from ledgerlens.operators.windows import trailing_counts
-from ledgerlens.plans import incremental, jobs, orchestration
+from ledgerlens.plans import incremental, jobs, orchestration, warehouse_loads
 from ledgerlens.schemas import CLEAN_COLUMNS, FLAGGED_COLUMNS
 from ledgerlens.session import materialize, run_folder, use_utc
-from ledgerlens.sources import raw_zone, tables, zones
+from ledgerlens.sources import catalog, raw_zone, tables, zones
 
 T = DEFAULT_THRESHOLDS
 
@@ -366,14 +366,17 @@ def threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
 
 
 def alert_feed(spark: SparkSession, root: str) -> DataFrame:
-    return alerts.alert_feed(reports.alert_columns(_flagged(spark, root)), _table(spark, root, "alerts_sent"))
+    """Deliver the alerts still due and enter them in a sent ledger."""
+    return warehouse_loads.deliver_alerts(spark, _flagged(spark, root), _table(spark, root, "alerts_sent"), run_folder(spark, "sent-ledger"))
 
 
 # --- reports ---------------------------------------------------------------------------------
 
 
 def customer_risk_extract(spark: SparkSession, root: str) -> DataFrame:
-    return reports.customer_risk_extract(_flagged(spark, root))
+    path = run_folder(spark, "customer-extract")
+    warehouse_loads.write_extract(reports.customer_risk_extract(_flagged(spark, root)), path)
+    return spark.read.parquet(path)
 
 
 def reason_trend_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -411,24 +414,36 @@ def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
 # --- warehouse -------------------------------------------------------------------------------
 
 
+def _warehouse(spark: SparkSession) -> str:
+    """A new database with the declared tables, below the run's own folder."""
+    folder = run_folder(spark, "warehouse")
+    db, caller_database = "warehouse_" + folder.rsplit("-", 1)[-1], spark.catalog.currentDatabase()
+    try:
+        catalog.create_database(spark, db, folder)
+        catalog.create_tables(spark, db)
+    finally:
+        spark.catalog.setCurrentDatabase(caller_database)
+    return db
+
+
 def load_dim_date(spark: SparkSession, root: str) -> DataFrame:
-    return _dim_date(spark, root)
+    return warehouse_loads.load_dim_date(spark, _warehouse(spark), _dim_date(spark, root))
 
 
 def load_dim_customers(spark: SparkSession, root: str) -> DataFrame:
-    return _dim_customers(spark, root)
+    return warehouse_loads.load_dim_customers(spark, _warehouse(spark), _table(spark, root, "customer_profiles"))
 
 
 def load_dim_accounts(spark: SparkSession, root: str) -> DataFrame:
-    return _dim_accounts(spark, root)
+    return warehouse_loads.load_dim_accounts(spark, _warehouse(spark), _table(spark, root, "account_registry"))
 
 
 def load_fact_transactions(spark: SparkSession, root: str) -> DataFrame:
-    return warehouse.fact_transactions(_flagged(spark, root))
+    return warehouse_loads.load_fact(spark, _warehouse(spark), _flagged(spark, root))
 
 
 def load_daily_summary(spark: SparkSession, root: str) -> DataFrame:
-    return reports.load_daily_summary(_flagged(spark, root))
+    return warehouse_loads.load_daily_summary(spark, _warehouse(spark), reports.load_daily_summary(_flagged(spark, root)))
 
 
 def stage_flagged_transactions(spark: SparkSession, root: str) -> DataFrame:
@@ -445,7 +460,7 @@ def risk_report_by_channel_tier(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_profile_history(spark: SparkSession, root: str) -> DataFrame:
-    return warehouse.customer_profile_history(_table(spark, root, "customer_profiles"))
+    return warehouse_loads.load_profile_history(spark, _warehouse(spark), _table(spark, root, "customer_profiles"))
 
 
 # --- networks --------------------------------------------------------------------------------

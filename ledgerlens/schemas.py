@@ -101,6 +101,13 @@ DIM_ACCOUNTS = _schema(
     ("currency", S),
     ("opened_date", DT),
 )
+#: Dimension tables also store when each version was recorded, so that an older snapshot never replaces a newer one.
+VERSION = "updated_at"
+STORED_CUSTOMERS = StructType([*DIM_CUSTOMERS.fields, StructField(VERSION, TimestampType())])
+STORED_ACCOUNTS = StructType([*DIM_ACCOUNTS.fields, StructField(VERSION, TimestampType())])
+PROFILE_HISTORY = StructType(
+    [*DIM_CUSTOMERS.fields, StructField("valid_from", TimestampType()), StructField("valid_to", TimestampType()), StructField("is_current", BooleanType())]
+)
 FACT_TRANSACTIONS = _schema(
     ("transaction_id", S),
     ("date_id", S),

@@ -37,6 +37,47 @@ def test_dimension_upsert_keeps_latest_and_replaces_older(spark, db):
     assert out == {"C1": "platinum", "C2": "basic"}
 
 
+def test_an_older_snapshot_never_replaces_a_newer_one(spark, db):
+    t0, t1 = dt.datetime(2025, 1, 1), dt.datetime(2025, 2, 1)
+    for tier, at in (("platinum", t1), ("silver", t0)):
+        customers = warehouse_loads.load_dim_customers(spark, db, spark.createDataFrame([profile("C1", tier, at)], PROFILE))
+    assert [r["account_tier"] for r in customers.collect()] == ["platinum"]
+    registry = "account_id string, customer_id string, account_type string, currency string, opened_date date, updated_at timestamp"
+    for kind, at in (("savings", t1), ("current", t0)):
+        row = ("A1", "C1", kind, "NGN", dt.date(2020, 1, 1), at)
+        accounts = warehouse_loads.load_dim_accounts(spark, db, spark.createDataFrame([row], registry))
+    assert [tuple(r) for r in accounts.collect()] == [("A1", "C1", "savings", "NGN", dt.date(2020, 1, 1))]
+
+
+def test_history_merge_closes_the_previous_version(spark, db):
+    t0, t1 = dt.datetime(2025, 1, 1), dt.datetime(2025, 2, 1)
+    for rows in ([profile("C1", "basic", t0)], [profile("C1", "gold", t1)], [profile("C1", "gold", t1)]):
+        history = warehouse_loads.load_profile_history(spark, db, spark.createDataFrame(rows, PROFILE))
+    found = sorted((r["account_tier"], r["valid_from"], r["valid_to"], r["is_current"]) for r in history.collect())
+    assert found == [("basic", t0, t1, False), ("gold", t1, None, True)]
+
+
+def test_alerts_are_delivered_once(spark):
+    flagged = flag_fraud(clean(raw_df(spark, [raw_row(1, amount=5_000_000.5), raw_row(2, amount=7_000_000.5)])))
+    sent = spark.createDataFrame([(1, "T0002", None, "chat", "delivered")], warehouse_loads.LEDGER)
+    ledger = tempfile.mkdtemp(prefix="ledger-") + "/sent"
+    first, second = (warehouse_loads.deliver_alerts(spark, flagged, sent, ledger).collect() for _ in range(2))
+    assert [r["transaction_id"] for r in first] == ["T0001"] and second == []
+
+
+def test_money_sums_do_not_overflow(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerlens.functions.columns import money_from_parts, money_parts, money_sum, rolled_money_parts
+
+    cases = {"a": [5e16, 5e16], "b": [1e17, 5.0], "c": [9e14] * 300, "d": [0.1, 0.2, -0.05], "e": [None], "f": [-3.33, 1.11]}
+    df = spark.createDataFrame([(k, v) for k, vs in cases.items() for v in vs], "k string, amount double")
+    got = {r["k"]: r["s"] for r in df.groupBy("k").agg(money_sum("amount").alias("s")).collect()}
+    assert got == {"a": 1e17, "b": 1e17 + 5, "c": 2.7e17, "d": 0.25, "e": None, "f": -2.22}
+    parts = df.where(F.col("k") != "b").groupBy("k").agg(*money_parts("amount")).agg(*rolled_money_parts())
+    assert parts.select(money_from_parts()).first()[0] == 3.7e17
+
+
 def test_duplicate_keys_fail(spark):
     df = spark.createDataFrame([("A", 1), ("A", 2)], "account_id string, n int")
     with pytest.raises(warehouse_loads.DuplicateKeyError):
