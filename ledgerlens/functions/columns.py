@@ -100,12 +100,17 @@ def rolled_money_parts() -> list[Column]:
     return [F.sum(name).alias(name) for name in MONEY_PARTS]
 
 
+def _total_cents(high: Column, low: Column) -> Column:
+    """Both parts of a cents sum as the nearest double."""
+    total = high.cast("decimal(19,0)") * F.lit(CENTS_UNIT).cast("decimal(10,0)") + low.cast("decimal(19,0)")
+    return total.cast("double")
+
+
 def money_from_parts(*parts: str | Column) -> Column:
     """The money sum from its parts: NaN if any NaN or both infinities, else an
     infinity if present, else the exact cents as a double (NULL with no amounts)."""
     high, low, large, p, n, q = (_col(x) for x in parts or MONEY_PARTS)
-    total = high.cast("decimal(19,0)") * F.lit(CENTS_UNIT).cast("decimal(10,0)") + low.cast("decimal(19,0)")
-    exact = total.cast("double") / F.lit(100.0)
+    exact = _total_cents(high, low) / F.lit(100.0)
     return (
         F.when(q > 0, F.lit(float("nan")))
         .when((p > 0) & (n > 0), F.lit(float("nan")))
@@ -126,6 +131,14 @@ def money_sum(amount: str | Column) -> Column:
     return money_from_parts(*_money_aggregates(amount))
 
 
+def money_mean(amount: str | Column) -> Column:
+    """Mean of finite amounts, from the same exact cents as ``money_sum``."""
+    high, low, large = _money_aggregates(amount)[:3]
+    n = F.count(_col(amount))
+    exact = _total_cents(high, low) / n / F.lit(100.0)
+    return F.coalesce(exact + large / n, exact, large / n)
+
+
 def flag_rate(flagged: str | Column, total: str | Column) -> Column:
     """Percentage ``100 * flagged / total`` rounded half up to 2 places; NULL for 0 rows."""
     return F.round(F.try_divide(_col(flagged).cast("double") * F.lit(100.0), _col(total).cast("double")), 2)

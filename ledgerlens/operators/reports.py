@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.config import RULE_LABELS
-from ledgerlens.functions.columns import flag_rate, is_finite, money_sum
+from ledgerlens.functions.columns import flag_rate, is_finite, money_mean, money_sum
 
 # The columns an alert carries downstream.
 ALERT_COLUMNS = ("transaction_id", "amount", "channel", "status", "flag_reason")
@@ -218,7 +218,7 @@ def account_amount_outliers(clean: DataFrame, min_rows: int = 10, sigmas: float
 
     finite = clean.where(is_finite("amount"))
     stats = finite.groupBy(F.col("account_from").alias("__acct")).agg(
-        F.count(F.lit(1)).alias("__n"), F.avg("amount").alias("account_mean"), F.stddev_pop("amount").alias("account_stddev")
+        F.count(F.lit(1)).alias("__n"), money_mean("amount").alias("account_mean"), F.stddev_pop("amount").alias("account_stddev")
     ).where(F.col("__n") >= min_rows)
     joined = finite.join(stats, F.col("account_from") == F.col("__acct"), "inner")
     return joined.where(F.col("amount") > F.col("account_mean") + F.lit(sigmas) * F.col("account_stddev")).select(
@@ -268,7 +268,7 @@ def new_payee_transfers(clean: DataFrame) -> DataFrame:
         F.min("timestamp").alias("__first")
     )
     means = clean.where(is_finite("amount")).groupBy(F.col("account_from").alias("__a")).agg(
-        (money_sum("amount") / F.count(F.lit(1))).alias("account_mean")
+        money_mean("amount").alias("account_mean")
     )
     first_rows = dated.join(
         firsts,
