@@ -1,22 +1,71 @@
 """Licence of every file: notices compared with templates, then inherited down the folders.
 
-Lines that read like a licence notice become sparse TF-IDF vectors; the template with the highest
-cosine names the licence.  A file without a notice takes that of the licence file in its nearest
-ancestor folder.
+Every file that speaks of a licence is compared as a whole, by its paragraphs and by its lines, each
+as one sparse TF-IDF vector, with the full licence texts, their standard headers and short notices.
+The widest part that matches closely names the licence.  A file without a notice takes that of the licence
+file in its nearest ancestor folder.
 """
 
 from __future__ import annotations
 
+import pkgutil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.session import materialize
+
 MIN_COSINE = 0.5
+# From this cosine on a match covers its whole part of the file, so wider parts count first.
+WHOLE_COSINE = 0.8
 # Words of which a licence notice holds at least one.
 NOTICE = r"(?i)licen[cs]|copyright|public domain|copying|spdx|permission is hereby granted|redistribution and use"
 # Names of files that state the licence of their folder.
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense|notice)([-.].*)?$"
-# SPDX identifier and the wording of its usual notices.
+# Licences whose full text stands in ``licence_texts``.
+FULL_TEXTS = [
+    "AGPL-3.0", "Apache-2.0", "Artistic-1.0-Perl", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "GFDL-1.2", "GFDL-1.3", "GPL-1.0", "GPL-2.0",
+    "GPL-3.0", "ISC", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MIT", "MPL-1.1", "MPL-2.0", "Unlicense",
+]
+_GNU = (
+    "This {0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1} as published by "
+    "the Free Software Foundation; either version {2} of the License, or (at your option) any later version."
+)
+_GNU_REST = (
+    " This {0} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of "
+    "MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {1} for more details. You should have received a copy of the "
+    "GNU {1} along with this {0}. If not, see <https://www.gnu.org/licenses/>."
+)
+_APACHE = (
+    'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'
+)
+# SPDX identifier and the wording of its standard headers and usual notices.
 TEMPLATES = [
+    *((name, text.format(*words)) for name, *words in [
+        ("GPL-2.0", "program", "General Public License", "2"), ("GPL-3.0", "program", "General Public License", "3"),
+        ("LGPL-2.0", "library", "Library General Public License", "2"), ("LGPL-2.1", "library", "Lesser General Public License", "2.1"),
+        ("LGPL-3.0", "library", "Lesser General Public License", "3"), ("AGPL-3.0", "program", "Affero General Public License", "3"),
+    ] for text in (_GNU, _GNU + _GNU_REST)),
+    ("Apache-2.0", _APACHE),
+    ("Apache-2.0", _APACHE + (
+        " You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in "
+        'writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, '
+        "either express or implied. See the License for the specific language governing permissions and limitations under the License."
+    )),
+    ("MPL-2.0", (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with "
+        "this file, You can obtain one at https://mozilla.org/MPL/2.0/."
+    )),
+    ("MIT", (
+        'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the '
+        '"Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, '
+        "distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject "
+        "to the following conditions:"
+    )),
+    ("ISC", (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that "
+        "the above copyright notice and this permission notice appear in all copies."
+    )),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
     ("MIT", "Released under the MIT License"),
@@ -27,6 +76,7 @@ TEMPLATES = [
     ("BSD-2-Clause", "Licensed under the BSD 2-Clause Simplified License"),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
+    ("LGPL-2.1", "Licensed under the GNU Lesser General Public License, version 2.1"),
     ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3"),
     ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
@@ -40,44 +90,63 @@ TEMPLATES = [
 ]
 
 
-def _terms(line):
-    """Distinct lower-case terms; names such as by-nc and 2.0 stay whole."""
-    return F.array_distinct(F.filter(F.split(F.regexp_replace(F.lower(line), r"[.,;:]+(?=\s|$)", " "), r"[^a-z0-9.+-]+"), lambda t: t != ""))
+def templates() -> list[tuple[str, str]]:
+    """SPDX identifier and wording of every full text, standard header and usual notice."""
+    full = [(name, pkgutil.get_data(__package__, f"licence_texts/{name}.txt").decode()) for name in FULL_TEXTS]
+    return full + TEMPLATES
+
+
+def _terms(text):
+    """Lower-case terms; names such as by-nc and 2.0 stay whole."""
+    words = F.regexp_replace(F.lower(text), r"(?<![a-z0-9])[.+-]+|[.-]+(?![a-z0-9])", " ")
+    return F.filter(F.split(words, r"[^a-z0-9.+-]+"), lambda t: t != "")
 
 
 def match_notices(files: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
-    """Best template per file that has a notice: ``path, licence, cosine``.
+    """Licence per file that has a notice: ``path, licence, cosine``.
 
-    Term weights count over all notices in ``files`` together with the templates.
+    A close match of the whole file counts before one of a paragraph, and that before one of a line;
+    without a close match the highest cosine counts.  Term weights count over all these notices in
+    ``files`` together with the templates.
     """
     spark = files.sparkSession
-    templates = spark.createDataFrame([(i, *t) for i, t in enumerate(TEMPLATES)], "template int, licence string, line string")
-    lines = (
+    wanted = spark.createDataFrame([(i, *t) for i, t in enumerate(templates())], "template int, licence string, text string")
+
+    def parts(pattern: str, width: int):
+        split = F.filter(F.split("text", pattern), lambda t: t.rlike(NOTICE))
+        return F.transform(split, lambda t: F.struct(F.lit(width).alias("width"), F.trim(t).alias("text")))
+
+    notices = materialize(
         files.where(F.col("path").isNotNull() & F.col("text").rlike(NOTICE))
-        .select("path", F.explode(F.split("text", r"\r?\n")).alias("line")).where(F.col("line").rlike(NOTICE))
+        .select("path", F.inline(F.concat(F.array(F.struct(F.lit(3).alias("width"), F.trim("text").alias("text"))), parts(r"\n[ \t\r]*\n", 2), parts(r"\r?\n", 1))))
+        .groupBy("path", "text").agg(F.max("width").alias("width")).withColumn("wording", F.md5("text")),
+        "licence-notices",
+    )
+    # Files repeat their notices, so each distinct wording is compared once.
+    wordings = notices.groupBy("wording").agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("copies"))
+    terms = materialize(
+        wordings.select("wording", "copies", F.explode(_terms(F.col("text"))).alias("term")).groupBy("wording", "copies", "term").agg(F.count(F.lit(1)).alias("n")),
+        "licence-terms",
     )
-    # Texts repeat their notices, so each distinct wording is compared once.
-    wordings = lines.select("line").distinct().withColumn("terms", _terms(F.col("line")))
-    wanted = templates.withColumn("terms", _terms(F.col("line")))
-    known = F.broadcast(wanted.select(F.explode("terms").alias("term")).distinct())
-    rows = wordings.select("line", F.explode("terms").alias("term"))
-    uses = lines.select(F.explode(_terms(F.col("line"))).alias("term")).join(known, "term").unionByName(wanted.select(F.explode("terms").alias("term")))
-    total = F.broadcast(lines.agg((F.count(F.lit(1)) + len(TEMPLATES)).alias("total")))
-    weights = F.broadcast(uses.groupBy("term").count().crossJoin(total).select("term", (1 + F.log(F.col("total") / F.col("count"))).alias("weight")))
-    rare = F.lit(1.0) + F.log(F.col("total").cast("double"))
-    weighted = rows.join(weights, "term", "left").crossJoin(total).select("line", "term", F.coalesce("weight", rare).alias("w"))
-    norms = weighted.groupBy("line").agg(F.sqrt(F.sum(F.col("w") ** 2)).alias("norm"))
-    sides = wanted.select("template", "licence", F.explode("terms").alias("term")).join(weights, "term")
-    lengths = sides.groupBy("template").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    sides = F.broadcast(sides.join(lengths, "template"))
+    sides = wanted.select("template", "licence", F.explode(_terms(F.col("text"))).alias("term")).groupBy("template", "licence", "term").agg(F.count(F.lit(1)).alias("n"))
+    uses = terms.select("term", "copies").unionByName(sides.select("term", F.lit(1).cast("long").alias("copies")))
+    total = notices.count() + wanted.count()
+    weights = uses.groupBy("term").agg((1 + F.log(F.lit(total) / F.sum("copies"))).alias("weight"))
+    w = ((1 + F.log("n")) * F.col("weight")).alias("w")
+    weighted = terms.join(weights, "term").select("wording", "term", w)
+    norms = weighted.groupBy("wording").agg(F.sqrt(F.sum(F.col("w") ** 2)).alias("norm"))
+    sides = sides.join(weights, "term").select("template", "licence", "term", w.alias("side"))
+    lengths = sides.groupBy("template").agg(F.sqrt(F.sum(F.col("side") ** 2)).alias("length"))
+    sides = F.broadcast(sides.join(lengths, "template").select("template", "licence", "term", (F.col("side") / F.col("length")).alias("side")))
     scored = (
-        weighted.join(sides, "term").groupBy("line", "template", "licence", "length").agg(F.sum(F.col("w") * F.col("weight")).alias("dot"))
-        .join(norms, "line").select("line", "licence", (F.col("dot") / F.col("norm") / F.col("length")).alias("cosine"))
+        weighted.join(sides, "term").groupBy("wording", "template", "licence").agg(F.sum(F.col("w") * F.col("side")).alias("dot"))
+        .join(norms, "wording").select("wording", "licence", (F.col("dot") / F.col("norm")).alias("cosine"))
     )
-    best = scored.groupBy("line").agg(F.max(F.struct("cosine", "licence")).alias("best")).where(F.col("best.cosine") >= min_cosine)
+    best = scored.groupBy("wording").agg(F.max(F.struct("cosine", "licence")).alias("best")).where(F.col("best.cosine") >= min_cosine)
+    width = F.when(F.col("best.cosine") >= WHOLE_COSINE, F.col("width")).otherwise(0).alias("width")
     return (
-        lines.join(best, "line").groupBy("path").agg(F.max("best").alias("best"))
-        .select("path", F.col("best.licence").alias("licence"), F.col("best.cosine").alias("cosine"))
+        notices.join(best, "wording").groupBy("path").agg(F.max(F.struct(width, "best")).alias("found"))
+        .select("path", F.col("found.best.licence").alias("licence"), F.col("found.best.cosine").alias("cosine"))
     )
 
 

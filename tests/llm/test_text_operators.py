@@ -244,5 +244,24 @@ def test_licences_are_matched_and_inherited(spark):
     assert licences.scan_licences(df.where("false")).collect() == []
 
 
+def test_whole_licence_files_and_long_notices_are_named(spark):
+    texts = dict(licences.templates()[:len(licences.FULL_TEXTS)])
+    files = [(f"{name}/LICENSE", text) for name, text in texts.items()]
+    headers = {
+        "Apache-2.0": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
+        "GPL-3.0": (
+            "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n"
+            "# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version."
+        ),
+        "MIT": " ".join(texts["MIT"].split("\n\n")[2].split()),
+    }
+    files += [(f"{name}/header.py", f"import os\n\n{text}\n\nprint(os.name)") for name, text in headers.items()]
+    short = ["This work is licensed under the GNU General Public License, version 3.", "Released under the MIT License.", headers["MIT"]]
+    files += [(f"many/{i}", f"old harbour {i}\n{short[i % 3]}\nnew town") for i in range(300)]
+    got = {r["path"]: r["licence"] for r in licences.match_notices(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert {p: n for p, n in got.items() if not p.startswith("many/")} == {p: p.split("/")[0] for p, _ in files if not p.startswith("many/")}
+    assert all(got[f"many/{i}"] == ("GPL-3.0", "MIT", "MIT")[i % 3] for i in range(300))
+
+
 def test_item_that_starts_at_the_end_of_a_text():
     assert contamination.banded_edits(b"a passage much longer than its region", b"a pass", 3) is None
