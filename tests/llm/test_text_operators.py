@@ -164,6 +164,27 @@ def test_toxic_passages_are_found(spark):
     assert all(r["score"] < 0.5 for r in toxicity.score(odd, nothing).collect())
 
 
+def test_rare_insults_and_scattered_passages_count(spark):
+    rng = random.Random(5)
+    rows = []
+    for i in range(600):
+        words = prose(rng, 200).split()
+        if i % 5 == 0:
+            # Made-up insults for the test; every twelfth toxic text is of a smaller language.
+            words[50:50] = ["gemein", "garstig", "ekelhaft", "elend"] if i % 60 == 0 else rng.choices(["vile", "rotten", "hateful"], k=6)
+        rows.append((i, " ".join(words), int(i % 5 == 0)))
+    df = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    model = toxicity.train(df.select("doc_id", "text"), df.where("doc_id < 480").select("doc_id", "label"))
+    got = {r["doc_id"]: r["score"] for r in toxicity.score(df, model).collect()}
+    assert all((got[i] >= 0.5) == bool(toxic) for i, _, toxic in rows[480:])
+    weak = toxicity.ToxicityModel({"vile": 2.0}, -1.0, decay=1.0, density=1e-3, slope=1.0, intercept=-5.0)
+    clean = prose(rng, 20_000).split()
+    scattered = [w for i, c in enumerate(clean) for w in ((c, "vile") if i % 200 == 0 else (c,))]
+    texts = spark.createDataFrame([(1, " ".join([*clean, "vile"])), (2, " ".join(scattered))], "doc_id long, text string")
+    assert [r["score"] >= 0.5 for r in toxicity.score(texts, weak).orderBy("doc_id").collect()] == [False, True]
+    assert [r["doc_id"] for r in toxicity.drop_toxic(texts, weak).collect()] == [1]
+
+
 def test_segments_match_recursive_definition():
     def recursive(scores, shift=0):
         """The best segment (shortest on ties), then those left and right of it."""
