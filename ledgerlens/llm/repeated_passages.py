@@ -24,7 +24,7 @@ from ledgerlens.session import materialize
 REACH = 8
 MIN_WORDS = 9
 PERCENT = 75
-RECALL = 0.98
+RECALL = 0.9997
 BLOCK_KINDS = 4000
 SETS_PER_PASS = 20_000
 PAIRS_PER_PASS = 100_000

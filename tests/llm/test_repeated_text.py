@@ -98,6 +98,18 @@ def test_bands_reach_the_wanted_recall():
     assert repeated_passages.bands_for(0.75, 0.98) == 3 and repeated_passages.bands_for(0.5, 0.75) == 2
 
 
+def test_similar_paragraphs_nearly_always_share_a_band():
+    rng = np.random.default_rng(3)
+    functions = repeated_passages.sh.multipliers(repeated_passages.bands_for(0.75, repeated_passages.RECALL), seed=11)
+    # Sets of 14 with 12 in common: a similarity of 0.75.
+    values = rng.integers(0, 2**63, (8000, 16), dtype=np.uint64)
+    met = np.zeros(len(values), dtype=bool)
+    for f in functions:
+        hashed = values * f
+        met |= hashed[:, :14].min(axis=1) == hashed[:, 2:].min(axis=1)
+    assert (~met).sum() <= 10
+
+
 def test_linked_groups_match_brute_force():
     rng = np.random.default_rng(5)
     sets, band = [], []
