@@ -33,8 +33,10 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def distinct_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds; a document of nothing else goes."""
-    cut = remove_repeated_passages(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.where("text is null or text rlike '[^ \\t\\n\\r]'").select(docs.columns)
+    # Blank texts hold no passage to cut, so they stay.
+    has_words = F.coalesce(F.col("text").rlike("[^ \\t\\n\\r]"), F.lit(False))
+    cut = remove_repeated_passages(docs.withColumn("__had_words", has_words)).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cut.where(has_words | ~F.col("__had_words")).select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
