@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import contamination, near_duplicates, packing, quality, repeated_passages, repeated_text, sharding, toxicity, vector_search
+from ledgerlens.llm import clustering, contamination, manifest, near_duplicates, packing, quality, repeated_passages, repeated_text, sharding, toxicity, vector_search
+from ledgerlens.session import materialize
 from ledgerlens.sources.tables import read_table
 
 
@@ -90,3 +93,40 @@ def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages_found(spark: SparkSession, root: str) -> DataFrame:
     """Every paragraph that repeats an earlier one, with the document that keeps it."""
     return repeated_passages.find_repeated_passages(read_table(spark, root, "documents"))
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """The Merkle manifest of all documents, checked against a copy in which some texts were lower-cased.
+
+    A copy's row is verified if its leaf and the original witness still lead to the original root.
+    """
+    docs = read_table(spark, root, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    copied = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, lowered).otherwise(F.col("text"))
+    leaves = docs.select(
+        "doc_id", "lang", manifest.digest_of(*fields, "text").alias("leaf"), manifest.digest_of(*fields, copied).alias("copied_leaf")
+    )
+    checked = manifest.with_witnesses(leaves, more=["copied_leaf"]).withColumn("folded_root", manifest.fold("copied_leaf"))
+    return checked.select(
+        "doc_id", "leaf", "subroot", "root", manifest.witness_digest().alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Embeddings of 64 components in 16 clusters after three rounds, with the spread of each cluster and of all."""
+    vectors = read_table(spark, root, "embeddings").select(
+        F.col("vec_id").cast("long").alias("id"), clustering.quantize("embedding", scale=64, length=64).alias("vector")
+    )
+    assigned, centroids = clustering.cluster(vectors, clustering.first_by_hash(vectors, k=16, seed=1), rounds=3)
+    assigned = materialize(assigned, "clusters")
+    # One row per cluster: 16 at most.
+    inertia = {r["cluster"]: r["inertia"] for r in assigned.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    spread = clustering.centroid_table(spark, centroids).select(
+        "cluster", F.lit(sum(inertia.values())).cast("long").alias("inertia"), digest.alias("centroid_sha256")
+    ).join(spark.createDataFrame(list(inertia.items()), "cluster int, cluster_inertia long"), "cluster")
+    return assigned.join(F.broadcast(spread), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
