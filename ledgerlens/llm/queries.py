@@ -7,7 +7,7 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import clustering, contamination, manifest, near_duplicates, packing, quality, repeated_passages, repeated_text, sharding, toxicity, vector_search
+from ledgerlens.llm import clustering, contamination, manifest, near_duplicates, packing, page_text, quality, repeated_passages, repeated_text, sharding, toxicity, vector_search
 from ledgerlens.session import materialize
 from ledgerlens.sources.tables import read_table
 
@@ -130,3 +130,10 @@ def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
     return assigned.join(F.broadcast(spread), "cluster").select(
         F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
     )
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page, and its length in characters."""
+    pages = read_table(spark, root, "pages").select("page_id", "url", "html")
+    found = page_text.with_main_text(pages, page_text.default_model(spark))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
