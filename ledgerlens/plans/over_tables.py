@@ -415,15 +415,7 @@ def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _warehouse(spark: SparkSession) -> str:
-    """A new database with the declared tables, below the run's own folder."""
-    folder = run_folder(spark, "warehouse")
-    db, caller_database = "warehouse_" + folder.rsplit("-", 1)[-1], spark.catalog.currentDatabase()
-    try:
-        catalog.create_database(spark, db, folder)
-        catalog.create_tables(spark, db)
-    finally:
-        spark.catalog.setCurrentDatabase(caller_database)
-    return db
+    return catalog.new_warehouse(spark, run_folder(spark, "warehouse"))
 
 
 def load_dim_date(spark: SparkSession, root: str) -> DataFrame:
