@@ -8,6 +8,7 @@ holds.  A NULL test counts as false, so ``is_flagged`` is never NULL.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -93,15 +94,15 @@ def winning_reason(rules: dict[str, Rule], priority: tuple[str, ...]) -> Column:
     return F.coalesce(*[F.when(rules[label].predicate, F.lit(label)) for label in priority])
 
 
-def flag_fraud(clean: DataFrame, t: FraudThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def flag_fraud(clean: DataFrame, t: FraudThresholds = DEFAULT_THRESHOLDS, keep: Sequence[str] = ()) -> DataFrame:
     """Every clean row, unchanged, plus ``is_flagged`` and ``flag_reason``.
 
-    The window counts are dropped from the output.
+    The window counts are dropped from the output.  ``keep`` names extra columns to carry through.
     """
     scored = with_window_counts(clean, t)
     reason = winning_reason(default_rules(t), t.priority)
-    return scored.select(*CLEAN_COLUMNS, reason.alias("flag_reason")).select(
-        *CLEAN_COLUMNS, F.col("flag_reason").isNotNull().alias("is_flagged"), "flag_reason"
+    return scored.select(*CLEAN_COLUMNS, reason.alias("flag_reason"), *keep).select(
+        *CLEAN_COLUMNS, F.col("flag_reason").isNotNull().alias("is_flagged"), "flag_reason", *keep
     )
 
 

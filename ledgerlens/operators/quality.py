@@ -98,6 +98,33 @@ def _unknown_key_rows(raw: DataFrame, column: str, known: DataFrame, known_colum
     )
 
 
+def row_checks(statuses: Sequence[str] = VALID_STATUSES, channels: Sequence[str] = VALID_CHANNELS) -> dict[str, Column]:
+    """Checks that a raw row fails on its own, each judged apart from the others; never NULL."""
+    amount = F.col("amount")
+    not_nan = amount.isNotNull() & ~F.isnan(amount)
+    checks = {
+        "missing_required": ~is_complete(),
+        "bad_timestamp": event_time("timestamp").isNull(),
+        "non_positive_amount": not_nan & (round_cents(amount) <= 0),
+        "infinite_amount": amount.isNotNull() & (F.abs(amount) == F.lit(float("inf"))),
+        "self_transfer": F.col("account_from").isNotNull() & (F.col("account_from") == F.col("account_to")),
+        "invalid_status": ~F.coalesce(F.lower("status").isin(list(statuses)), F.lit(False)),
+        "invalid_channel": ~F.coalesce(F.lower("channel").isin(list(channels)), F.lit(False)),
+    }
+    return {name: F.coalesce(cond, F.lit(False)) for name, cond in checks.items()}
+
+
+#: The checks that keep a row out of the clean zone, in the order they are reported.
+REJECTING = ("missing_required", "non_positive_amount", "self_transfer", "invalid_status", "invalid_channel")
+
+
+def rejected_rows(raw: DataFrame, statuses: Sequence[str] = VALID_STATUSES, channels: Sequence[str] = VALID_CHANNELS) -> DataFrame:
+    """Raw rows that cleaning drops, unchanged, with ``reasons``: the names of all checks they fail."""
+    checks = row_checks(statuses, channels)
+    reasons = F.filter(F.array(*[F.when(checks[name], F.lit(name)) for name in REJECTING]), lambda name: name.isNotNull())
+    return raw.withColumn("reasons", reasons).where(F.size("reasons") > 0)
+
+
 def quality_report(
     raw: DataFrame,
     accounts: DataFrame,
@@ -110,23 +137,13 @@ def quality_report(
     Row-level checks share one aggregate; duplicate ids and unknown keys each
     come from a per-key aggregate.  The four results are unioned.
     """
-    amount = F.col("amount")
-    not_nan = amount.isNotNull() & ~F.isnan(amount)
-    checks = {
-        "missing_required": ~is_complete(),
-        "bad_timestamp": event_time("timestamp").isNull(),
-        "non_positive_amount": not_nan & (round_cents(amount) <= 0),
-        "infinite_amount": amount.isNotNull() & (F.abs(amount) == F.lit(float("inf"))),
-        "self_transfer": F.col("account_from").isNotNull() & (F.col("account_from") == F.col("account_to")),
-        "invalid_status": ~F.coalesce(F.lower("status").isin(list(statuses)), F.lit(False)),
-        "invalid_channel": ~F.coalesce(F.lower("channel").isin(list(channels)), F.lit(False)),
-    }
-    row_checks = raw.agg(
+    checks = row_checks(statuses, channels)
+    counted = raw.agg(
         F.count(F.lit(1)).alias("total_rows"),
-        *[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in checks.items()],
+        *[F.count_if(cond).alias(name) for name, cond in checks.items()],
     )
     stacked = ", ".join(f"'{n}', `{n}`" for n in checks)
-    row_level = row_checks.selectExpr(f"stack({len(checks)}, {stacked}) as (check, failing_rows)", "total_rows")
+    row_level = counted.selectExpr(f"stack({len(checks)}, {stacked}) as (check, failing_rows)", "total_rows")
     dup = (
         raw.groupBy("transaction_id")
         .agg(F.count(F.lit(1)).alias("n"))

@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_THRESHOLDS, FAILURE_COUNT, VELOCITY_COUNT
 from ledgerlens.functions.columns import event_time, money_from_parts, money_parts, money_sum, rolled_money_parts, round_cents
-from ledgerlens.operators import alerts, approx, cleaning, fraud, graph, model, quality, reports, warehouse
+from ledgerlens.operators import alerts, approx, cleaning, fraud, graph, investigations, model, quality, reports, warehouse
 from ledgerlens.operators.windows import trailing_counts
-from ledgerlens.plans import incremental, jobs, orchestration, warehouse_loads
+from ledgerlens.plans import build, incremental, jobs, orchestration, warehouse_loads
 from ledgerlens.schemas import CLEAN_COLUMNS, FLAGGED_COLUMNS
 from ledgerlens.session import materialize, run_folder, use_utc
-from ledgerlens.sources import catalog, raw_zone, tables, zones
+from ledgerlens.sources import catalog, compaction, raw_zone, tables, zones
 
 T = DEFAULT_THRESHOLDS
 
@@ -61,6 +61,11 @@ def _dim_date(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.dim_date(_clean(spark, root), _table(spark, root, "holidays"))
 
 
+def _inputs(spark: SparkSession, root: str) -> orchestration.Inputs:
+    masters = [_table(spark, root, name) for name in ("customer_profiles", "account_registry", "holidays", "alerts_sent")]
+    return orchestration.Inputs(_raw(spark, root), *masters)
+
+
 # --- cleaning steps -------------------------------------------------------------------------
 
 
@@ -178,6 +183,20 @@ def read_raw_transactions(spark: SparkSession, root: str) -> DataFrame:
     return raw_zone.read_raw(spark, zone)
 
 
+def compact_raw_zone(spark: SparkSession, root: str) -> DataFrame:
+    """Land the raw rows as one small file per batch, then merge the files of each upload hour."""
+    zone = run_folder(spark, "raw-zone")
+    raw_zone.land_raw_batches(_raw(spark, root), zone)
+    return compaction.compact_raw_zone(spark, zone)
+
+
+def quarantine_rejected_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows that cleaning rejects, set aside with all their reasons."""
+    path = run_folder(spark, "quarantine")
+    jobs.quarantine_job(_raw(spark, root), path)
+    return spark.read.parquet(path)
+
+
 # --- fraud rules -----------------------------------------------------------------------------
 
 
@@ -455,6 +474,13 @@ def customer_profile_history(spark: SparkSession, root: str) -> DataFrame:
     return warehouse_loads.load_profile_history(spark, _warehouse(spark), _table(spark, root, "customer_profiles"))
 
 
+def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Build the warehouse from raw uploads in a new folder and database; one row per table with what it holds."""
+    base = run_folder(spark, "build")
+    ws = orchestration.Workspace(base, "warehouse_" + base.rsplit("-", 1)[-1])
+    return build.build_warehouse(spark, _inputs(spark, root), ws)
+
+
 # --- networks --------------------------------------------------------------------------------
 
 
@@ -536,13 +562,7 @@ def hourly_orchestrated_run(spark: SparkSession, root: str, hourly_tail: int = 2
 
 
     raw = _raw(spark, root)
-    inputs = orchestration.Inputs(
-        raw,
-        _table(spark, root, "customer_profiles"),
-        _table(spark, root, "account_registry"),
-        _table(spark, root, "holidays"),
-        _table(spark, root, "alerts_sent"),
-    )
+    inputs = _inputs(spark, root)
     base = run_folder(spark, "scheduled")
     ws = orchestration.Workspace(base, "txn_warehouse_" + base.rsplit("-", 1)[-1])
     last = raw.agg(F.max(F.date_trunc("hour", "landed_at"))).first()[0]
@@ -608,3 +628,24 @@ def fraud_ring_summary(spark: SparkSession, root: str) -> DataFrame:
 def new_payee_transfers(spark: SparkSession, root: str) -> DataFrame:
     """First transfers from each source account to each payee, with the amount against the account's mean."""
     return reports.new_payee_transfers(_clean(spark, root))
+
+
+# --- investigations --------------------------------------------------------------------------
+
+
+def pass_through_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts that send on nearly all the money they received within a day."""
+    return investigations.pass_through_accounts(_clean(spark, root))
+
+
+def open_case_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every open fraud case with its transactions, the customer's profile then, and the account's record."""
+    history = warehouse.customer_profile_history(_table(spark, root, "customer_profiles"))
+    flagged = materialize(_flagged(spark, root), "case-transactions")
+    return investigations.open_case_files(_table(spark, root, "fraud_cases"), flagged, history)
+
+
+def alert_backlog_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts per landing hour, and how many of them are still to be delivered."""
+    clean = cleaning.clean(_raw(spark, root), keep=["landed_at"])
+    return investigations.alert_backlog_by_hour(fraud.flag_fraud(clean, T, keep=["landed_at"]), _table(spark, root, "alerts_sent"))

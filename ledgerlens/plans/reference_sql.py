@@ -454,6 +454,46 @@ FROM clean c JOIN firsts f ON c.account_from = f.account_from AND c.account_to =
 LEFT JOIN means m ON c.account_from = m.account_from"""
 
 # Reference SQL keyed by the report job it states.
+PASS_THROUGH_ACCOUNTS_SQL = f"""WITH {CLEAN_CTE},
+paid AS (SELECT *, CAST(amount AS DECIMAL(38, 2)) AS money FROM clean
+         WHERE status = 'success' AND "timestamp" IS NOT NULL AND NOT isinf(amount)),
+moves AS (SELECT account_from AS account, "timestamp" AS t, money AS sent, 0 AS received FROM paid
+          UNION ALL SELECT account_to, "timestamp", 0, money FROM paid),
+sums AS (SELECT account, t, sum(sent) OVER w AS sent, sum(received) OVER w AS received FROM moves
+         WINDOW w AS (PARTITION BY account ORDER BY t RANGE BETWEEN INTERVAL 86400 SECONDS PRECEDING AND CURRENT ROW))
+SELECT account, count(DISTINCT t) AS moments, CAST(max(sent) AS DOUBLE) AS largest_sent, min(t) AS first_at
+FROM sums SEMI JOIN paid ON account = account_from AND t = "timestamp"
+WHERE sent <= received AND sent * 10 >= received * 9
+GROUP BY account"""
+
+ALERT_BACKLOG_BY_HOUR_SQL = f"""WITH {RAW_CTE},
+landed AS (
+  SELECT transaction_id, ts AS "timestamp", customer_id, account_from, account_to, amt AS amount, transaction_type,
+         lower(channel) AS channel, lower(status) AS status, city, CAST(ts AS DATE) AS transaction_date,
+         CAST(hour(ts) AS INTEGER) AS transaction_hour, landed_at
+  FROM raw
+  WHERE {_COMPLETE} AND amt > 0 AND account_from <> account_to
+    AND lower(status) IN ('success', 'failed', 'pending') AND lower(channel) IN ('mobile', 'atm', 'web', 'branch')
+),
+{flagged_ctes("landed")},
+alerts AS (SELECT transaction_id, min(landed_at) AS first_landed FROM scored WHERE flag_reason IS NOT NULL
+           GROUP BY transaction_id, amount, channel, status, flag_reason)
+SELECT date_trunc('hour', first_landed) AS landing_hour, count(*) AS alerts,
+       count(*) FILTER (WHERE transaction_id NOT IN (SELECT transaction_id FROM alerts_sent WHERE delivery_status = 'delivered')) AS undelivered
+FROM alerts GROUP BY 1"""
+
+QUARANTINE_REJECTED_ROWS_SQL = f"""WITH judged AS (
+  SELECT r.*, list_filter([
+    CASE WHEN NOT ({_COMPLETE}) THEN 'missing_required' END,
+    CASE WHEN NOT isnan(amount) AND {_ROUND} <= 0 THEN 'non_positive_amount' END,
+    CASE WHEN account_from = account_to THEN 'self_transfer' END,
+    CASE WHEN coalesce(lower(status) NOT IN ('success', 'failed', 'pending'), true) THEN 'invalid_status' END,
+    CASE WHEN coalesce(lower(channel) NOT IN ('mobile', 'atm', 'web', 'branch'), true) THEN 'invalid_channel' END
+  ], lambda x: x IS NOT NULL) AS reasons
+  FROM raw_transactions r
+)
+SELECT * FROM judged WHERE len(reasons) > 0"""
+
 BY_JOB = {
     "drop_incomplete": DROP_INCOMPLETE_SQL,
     "parse_timestamps": PARSE_TIMESTAMPS_SQL,
@@ -506,4 +546,7 @@ BY_JOB = {
     "stream_flag_transactions": STREAM_FLAG_TRANSACTIONS_SQL,
     "stream_daily_volume": STREAM_DAILY_VOLUME_SQL,
     "stream_landing_monitor": STREAM_LANDING_MONITOR_SQL,
+    "pass_through_accounts": PASS_THROUGH_ACCOUNTS_SQL,
+    "alert_backlog_by_hour": ALERT_BACKLOG_BY_HOUR_SQL,
+    "quarantine_rejected_rows": QUARANTINE_REJECTED_ROWS_SQL,
 }

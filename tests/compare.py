@@ -35,6 +35,8 @@ def norm(v):
         return float(f"{v:.10g}")
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, list):
+        return tuple(map(norm, v))
     if isinstance(v, int) and not isinstance(v, bool):
         return v
     return v
