@@ -84,23 +84,24 @@ def maximal_segments(positions: list[int], scores: list[float], other: float) ->
 
     Only words at ``positions`` score above zero; every word between them scores ``other`` <= 0.
     """
-    stack: list[tuple[int, int, float, float]] = []  # first, last, sum before, sum after
+    # First and last word, sum before and after, and the place of the nearest entry with a lower sum before it.
+    stack: list[tuple[int, int, float, float, int]] = []
     total, before = 0.0, -1
     for at, gain in zip(positions, scores):
         total += other * (at - before - 1)
         first, left, right = at, total, total + gain
         total, before = right, at
-        while stack:
-            # The nearest earlier segment that starts lower; those above it cannot join this one.
+        while True:
+            # The nearest earlier segment that starts lower; the links pass over those that cannot join this one.
             k = len(stack) - 1
             while k >= 0 and stack[k][2] >= left:
-                k -= 1
+                k = stack[k][4]
             if k < 0 or stack[k][3] >= right:
                 break
             first, left = stack[k][0], stack[k][2]
             del stack[k:]
-        stack.append((first, at, left, right))
-    return [(a, b, r - l) for a, b, l, r in stack]
+        stack.append((first, at, left, right, k))
+    return [(a, b, r - l) for a, b, l, r, _ in stack]
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

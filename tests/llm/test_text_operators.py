@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import time
 import zlib
 from collections import defaultdict
 
@@ -50,6 +51,19 @@ def test_quantize_rejects_vectors_that_are_not_finite(spark):
     assert got == [[512, -1], None, None, None, None, []]
 
 
+# --- toxicity
+
+
+def test_segment_search_takes_linear_time():
+    """Scattered words that never join: the work per word must not grow with the text."""
+    def seconds(n):
+        begin = time.process_time()
+        toxicity.maximal_segments(list(range(0, 20 * n, 20)), [1.0] * n, -0.5)
+        return time.process_time() - begin
+
+    assert seconds(160_000) < 40 * seconds(16_000) + 0.5
+
+
 # --- packing
 
 
