@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +25,25 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.conf.set(ARROW_ROWS_KEY, str(MAX_ARROW_ROWS))
 
 
+@contextmanager
+def sifted_joins(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop rows that a join cannot match before it shuffles them, whatever the tables' sizes.
+
+    Spark does this with a Bloom filter of the smaller side's keys, of 8 MB at most; it loses no match.
+    It applies to jobs that start inside this block, where the smaller side has a filter of its own.
+    """
+    prefix = "spark.sql.optimizer.runtime.bloomFilter."
+    wanted = {"enabled": "true", "applicationSideScanSizeThreshold": "0", "creationSideThreshold": "100g"}
+    before = {key: spark.conf.get(prefix + key) for key in wanted}
+    try:
+        for key, value in wanted.items():
+            spark.conf.set(prefix + key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(prefix + key, value)
+
+
 def bounded_sample(labelled: DataFrame, key: str, max_rows: int) -> DataFrame:
     """About ``max_rows`` rows at most, chosen by a hash of the key, so a rerun picks the same ones.
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import shingles as sh
-from ledgerlens.llm.common import prepare_workers
+from ledgerlens.llm.common import prepare_workers, sifted_joins
 from ledgerlens.operators.graph import connected_components
 from ledgerlens.session import materialize
 
@@ -134,7 +134,7 @@ def _verified(docs: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("id", "cluster", "blocks")), found], ["id", "cluster", "blocks", "shingles"])
 
     blocks = F.ceil(F.col("component_size") / BLOCK_ROWS).cast("int")
-    members = clusters.select(F.col("account").alias("id"), F.col("component_id").alias("cluster"), blocks.alias("blocks"))
+    members = clusters.where("component_size > 1").select(F.col("account").alias("id"), F.col("component_id").alias("cluster"), blocks.alias("blocks"))
     texts = docs.join(members, "id").select("id", "cluster", "blocks", "text").mapInArrow(sets, "id long, cluster long, blocks int, shingles binary")
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     pairs = texts.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
@@ -165,8 +165,11 @@ def near_duplicates(docs: DataFrame, percent: int = 75, banding: Banding = Bandi
     identity = ["n_shingles", "print_a", "print_b"]
     worded = sketches.where("n_shingles > 0")
     distinct = materialize(worded.groupBy(*identity).agg(F.min("id").alias("id"), F.first("keys").alias("keys")), "distinct-texts")
-    clusters = connected_components(materialize(_candidates(distinct.where("id is not null"), banding.bands), "candidates"), "id", "leader")
-    links = materialize(_verified(docs, clusters, percent), "links")
+    candidates = materialize(_candidates(distinct.where("id is not null"), banding.bands), "candidates")
+    clusters = materialize(connected_components(candidates, "id", "leader"), "candidate-clusters")
+    # Few documents have candidates; the texts of the others stay where they are.
+    with sifted_joins(docs.sparkSession):
+        links = materialize(_verified(docs, clusters, percent), "links")
     groups = connected_components(links, "id", "leader").select(F.col("account").alias("first"), "component_id")
     found = (
         worded.select("id", *identity).join(distinct.select(*identity, F.col("id").alias("first")), identity)
