@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import shingles as sh
-from ledgerlens.llm.common import prepare_workers, texts_of
+from ledgerlens.llm.common import prepare_workers, sifted_joins, texts_of
 from ledgerlens.operators.graph import connected_components
 from ledgerlens.session import materialize
 
@@ -207,12 +207,18 @@ def find_repeated_passages(docs: DataFrame, percent: int = PERCENT, recall: floa
     found = materialize(texts.mapInArrow(_paragraph_rows(functions), "doc_id long, start long, length long, print long, keys array<long>"), "paragraphs")
     place = F.struct("doc_id", "start", "length")
     # Copies of a paragraph count once after a partial aggregate, however many there are.
-    kinds = materialize(found.groupBy("print", "keys").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")), "paragraph-kinds")
-    bands = kinds.select("first", F.explode("keys").alias("key"))
+    kinds = found.groupBy("print", "keys").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
+    kinds = materialize(kinds.withColumn("kind", F.monotonically_increasing_id()), "paragraph-kinds")
+    # One row per band and kind: nothing but two numbers, since these rows are the most by far.
+    bands = kinds.select("kind", F.explode("keys").alias("key"))
     # A band of very many kinds is dealt into blocks, and every two blocks meet in a task of their own.
     blocks = F.ceil(F.count(F.lit(1)) / block_kinds).cast("int").alias("blocks")
-    shared = bands.groupBy("key").agg(F.count(F.lit(1)).alias("kinds"), blocks).where("kinds > 1").select("key", "blocks")
-    candidates = bands.join(shared, "key").groupBy("first").agg(F.collect_list(F.struct("key", "blocks")).alias("shared")).select("first.*", "shared")
+    shared = materialize(bands.groupBy("key").agg(F.count(F.lit(1)).alias("kinds"), blocks).where("kinds > 1"), "shared-bands").select("key", "blocks")
+    meeting = bands.join(shared, "key").groupBy("kind").agg(F.collect_list(F.struct("key", "blocks")).alias("shared"))
+    meeting = materialize(meeting, "meeting-kinds").where("size(shared) > 0")
+    # From here on only paragraphs that share a band, and the texts that hold them, are shuffled.
+    with sifted_joins(docs.sparkSession):
+        candidates = materialize(kinds.select("kind", "first").join(meeting, "kind").select("first.*", "shared"), "passage-candidates").where("length > 0")
     passage = F.expr("substring(cast(text as binary), cast(start + 1 as int), cast(length as int))").alias("passage")
     sets = texts.join(candidates, "doc_id").select("doc_id", "start", "length", "shared", passage).mapInArrow(
         _shingled, "doc_id long, start long, length long, shared array<struct<key:long,blocks:int>>, shingles binary"
@@ -226,7 +232,9 @@ def find_repeated_passages(docs: DataFrame, percent: int = PERCENT, recall: floa
     links = rows.repartition("band").sortWithinPartitions("band", "doc_id", "start").mapInArrow(
         _linker(percent), "doc_id long, start long, length long, to_doc long, to_start long, to_length long"
     ).select(place.alias("passage"), F.struct(F.col("to_doc").alias("doc_id"), F.col("to_start").alias("start"), F.col("to_length").alias("length")).alias("earlier"))
-    groups = connected_components(materialize(links.distinct(), "passage-links"), "passage", "earlier").select(F.col("account").alias("first"), "component_id")
+    with sifted_joins(docs.sparkSession):
+        links = materialize(links.distinct(), "passage-links")
+    groups = connected_components(links, "passage", "earlier").select(F.col("account").alias("first"), "component_id")
     repeated = kinds.join(groups, "first", "left").withColumn("kept", F.coalesce("component_id", "first")).where("n > 1 or kept <> first")
     return found.join(repeated.select("print", "keys", "kept"), ["print", "keys"]).where(place != F.col("kept")).select(
         "doc_id", "start", "length", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.start").alias("kept_start")
