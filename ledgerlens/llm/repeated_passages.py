@@ -236,9 +236,10 @@ def find_repeated_passages(docs: DataFrame, percent: int = PERCENT, recall: floa
         links = materialize(links.distinct(), "passage-links")
     groups = connected_components(links, "passage", "earlier").select(F.col("account").alias("first"), "component_id")
     repeated = kinds.join(groups, "first", "left").withColumn("kept", F.coalesce("component_id", "first")).where("n > 1 or kept <> first")
-    return found.join(repeated.select("print", "keys", "kept"), ["print", "keys"]).where(place != F.col("kept")).select(
-        "doc_id", "start", "length", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.start").alias("kept_start")
-    )
+    repeated = materialize(repeated.select("print", "keys", "kept", "n"), "repeated-kinds").where("n > 0").drop("n")
+    with sifted_joins(docs.sparkSession):
+        copies = materialize(found.join(repeated, ["print", "keys"]).where(place != F.col("kept")).drop("print", "keys"), "repeated-passages")
+    return copies.select("doc_id", "start", "length", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.start").alias("kept_start"))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
