@@ -23,9 +23,11 @@ def brute_force(rows, length):
     return out
 
 
-@pytest.mark.parametrize("frequent", [20_000, 5])
-def test_repeats_match_brute_force(spark, monkeypatch, frequent):
+@pytest.mark.parametrize(("frequent", "rows_per_match", "batch_bytes"), [(20_000, 200_000, 8_000_000), (5, 200_000, 2_000), (2, 1, 500), (20_000, 1, 1)])
+def test_repeats_match_brute_force(spark, monkeypatch, frequent, rows_per_match, batch_bytes):
     monkeypatch.setattr(repeated_text, "FREQUENT", frequent)
+    monkeypatch.setattr(repeated_text, "ROWS_PER_MATCH", rows_per_match)
+    monkeypatch.setattr(repeated_text, "BATCH_BYTES", batch_bytes)
     monkeypatch.setattr(repeated_text, "WINDOWS_PER_SORT", 500)
     rng = random.Random(9)
     letters = "abcdefgh é"
