@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_THRESHOLDS, FAILURE_COUNT, VELOCITY_COUNT
 from ledgerlens.functions.columns import event_time, money_from_parts, money_parts, money_sum, rolled_money_parts, round_cents
-from ledgerlens.operators import alerts, approx, cleaning, fraud, graph, investigations, model, quality, reports, warehouse
+from ledgerlens.operators import alerts, approx, cleaning, fraud, graph, investigations, model, quality, reports, timelines, warehouse
 from ledgerlens.operators.windows import trailing_counts
 from ledgerlens.plans import build, incremental, jobs, orchestration, warehouse_loads
 from ledgerlens.schemas import CLEAN_COLUMNS, FLAGGED_COLUMNS
@@ -649,3 +649,27 @@ def alert_backlog_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Alerts per landing hour, and how many of them are still to be delivered."""
     clean = cleaning.clean(_raw(spark, root), keep=["landed_at"])
     return investigations.alert_backlog_by_hour(fraud.flag_fraud(clean, T, keep=["landed_at"]), _table(spark, root, "alerts_sent"))
+
+
+def fraud_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Flagged transactions grouped into one incident per attack on an account."""
+    flagged = materialize(_flagged(spark, root).where("is_flagged"), "incident-transactions")
+    return timelines.fraud_incidents(flagged, _table(spark, root, "alerts_sent"), _table(spark, root, "fraud_cases"))
+
+
+def structured_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Payments that together move more than the high-value limit within a day, though none exceeds it."""
+    return timelines.structured_payments(_clean(spark, root), T.high_value_limit)
+
+
+def impossible_travel(spark: SparkSession, root: str) -> DataFrame:
+    """Customers who appear in person in two cities within an hour."""
+    return timelines.impossible_travel(_clean(spark, root))
+
+
+def account_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Every account's statement, stored by month."""
+    statements = timelines.account_statements(cleaning.clean(_raw(spark, root), keep=["landed_at"]))
+    path = run_folder(spark, "statements")
+    statements.repartition("month", F.pmod(F.xxhash64("account"), F.lit(64))).write.partitionBy("month").parquet(path)
+    return spark.read.schema(statements.schema).parquet(path).select(*statements.columns)

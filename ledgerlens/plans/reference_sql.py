@@ -466,6 +466,55 @@ FROM sums SEMI JOIN paid ON account = account_from AND t = "timestamp"
 WHERE sent <= received AND sent * 10 >= received * 9
 GROUP BY account"""
 
+FRAUD_INCIDENTS_SQL = f"""WITH {FLAGGED_CTE},
+hits AS (SELECT *, "timestamp" - lag("timestamp") OVER (PARTITION BY account_from ORDER BY "timestamp") > INTERVAL 30 MINUTES AS apart
+         FROM flagged WHERE is_flagged),
+numbered AS (SELECT *, CASE WHEN "timestamp" IS NULL THEN -1 ELSE count(*) FILTER (WHERE apart)
+                       OVER (PARTITION BY account_from ORDER BY "timestamp") END AS incident FROM hits),
+alerts AS (SELECT account_from, incident, min(sent_at) AS first_alert_at FROM numbered JOIN alerts_sent USING (transaction_id)
+           WHERE delivery_status = 'delivered' GROUP BY ALL),
+opened AS (SELECT account_from, incident, count(DISTINCT case_id) AS cases FROM numbered JOIN fraud_cases USING (transaction_id) GROUP BY ALL)
+SELECT n.account_from, min(n."timestamp") AS started_at, max(n."timestamp") AS ended_at, count(*) AS flagged_rows,
+       count(DISTINCT account_to) AS payees, {money("amount")} AS volume, list_sort(list(DISTINCT flag_reason)) AS reasons,
+       any_value(CAST(first_alert_at AT TIME ZONE 'UTC' AS TIMESTAMP)) AS first_alert_at, coalesce(any_value(cases), 0) AS cases
+FROM numbered n LEFT JOIN alerts USING (account_from, incident) LEFT JOIN opened USING (account_from, incident)
+GROUP BY n.account_from, incident"""
+
+STRUCTURED_PAYMENTS_SQL = f"""WITH {CLEAN_CTE},
+payments AS (SELECT DISTINCT transaction_id, "timestamp", account_from, account_to, amount FROM clean
+             WHERE status = 'success' AND "timestamp" IS NOT NULL AND amount <= 1000000),
+ending AS (SELECT *, sum(CAST(amount AS DECIMAL(18, 2))) OVER (PARTITION BY account_from ORDER BY "timestamp"
+           RANGE BETWEEN INTERVAL 86400 SECONDS PRECEDING AND CURRENT ROW) AS total FROM payments),
+spans AS (SELECT *, max(total) OVER (PARTITION BY account_from ORDER BY "timestamp"
+          RANGE BETWEEN CURRENT ROW AND INTERVAL 86400 SECONDS FOLLOWING) AS largest FROM ending)
+SELECT transaction_id, "timestamp", account_from, account_to, amount, CAST(largest AS DOUBLE) AS largest_total
+FROM spans WHERE largest > 1000000"""
+
+IMPOSSIBLE_TRAVEL_SQL = f"""WITH {CLEAN_CTE},
+seen AS (SELECT *, lower(trim(city)) AS place FROM clean
+         WHERE channel IN ('atm', 'branch') AND "timestamp" IS NOT NULL AND trim(city) <> ''),
+points AS (SELECT DISTINCT customer_id, "timestamp", place FROM seen),
+others AS (SELECT a.customer_id, a."timestamp", a.place, count(DISTINCT b.place) AS other_cities
+           FROM points a JOIN points b ON a.customer_id = b.customer_id AND a.place <> b.place
+            AND b."timestamp" BETWEEN a."timestamp" - INTERVAL 3600 SECONDS AND a."timestamp" + INTERVAL 3600 SECONDS
+           GROUP BY ALL)
+SELECT transaction_id, customer_id, "timestamp", channel, status, city, other_cities
+FROM seen JOIN others USING (customer_id, "timestamp", place)"""
+
+ACCOUNT_STATEMENTS_SQL = f"""WITH {RAW_CTE},
+rows AS (SELECT transaction_id, ts AS "timestamp", account_from, account_to, amt AS amount, landed_at, lower(status) AS status,
+                max(landed_at) OVER (PARTITION BY transaction_id, ts, account_from, account_to, amt) AS latest
+         FROM raw
+         WHERE {_COMPLETE} AND amt > 0 AND NOT isinf(amt) AND ts IS NOT NULL AND account_from <> account_to
+           AND lower(status) IN ('success', 'failed', 'pending') AND lower(channel) IN ('mobile', 'atm', 'web', 'branch')),
+payments AS (SELECT DISTINCT transaction_id, "timestamp", account_from, account_to, amount FROM rows
+             WHERE landed_at = latest AND status = 'success'),
+lines AS (SELECT account_from AS account, "timestamp", transaction_id, account_to AS counterparty, -amount AS amount FROM payments
+          UNION ALL SELECT account_to, "timestamp", transaction_id, account_from, amount FROM payments)
+SELECT account, CAST(date_trunc('month', "timestamp") AS DATE) AS month, "timestamp", transaction_id, counterparty, amount,
+       CAST(sum(CAST(amount AS DECIMAL(18, 2))) OVER (PARTITION BY account ORDER BY "timestamp") AS DOUBLE) AS balance
+FROM lines"""
+
 ALERT_BACKLOG_BY_HOUR_SQL = f"""WITH {RAW_CTE},
 landed AS (
   SELECT transaction_id, ts AS "timestamp", customer_id, account_from, account_to, amt AS amount, transaction_type,
@@ -549,4 +598,8 @@ BY_JOB = {
     "pass_through_accounts": PASS_THROUGH_ACCOUNTS_SQL,
     "alert_backlog_by_hour": ALERT_BACKLOG_BY_HOUR_SQL,
     "quarantine_rejected_rows": QUARANTINE_REJECTED_ROWS_SQL,
+    "fraud_incidents": FRAUD_INCIDENTS_SQL,
+    "structured_payments": STRUCTURED_PAYMENTS_SQL,
+    "impossible_travel": IMPOSSIBLE_TRAVEL_SQL,
+    "account_statements": ACCOUNT_STATEMENTS_SQL,
 }
