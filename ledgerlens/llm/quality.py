@@ -1,8 +1,9 @@
 """Text quality classifier: logistic regression on hashed word n-grams.
 
 Words split at white space give two hashed tokens each, the word itself and its edge (letter case
-and attached punctuation).  A text is the sparse vector of its words, edges and edge pairs; its
-score is a sparse dot product with weights that follow-the-regularised-leader updates have fitted.
+and attached punctuation).  A text is the sparse vector of its words, edges and pairs of neighbours of
+either kind; its score is a sparse dot product with weights that follow-the-regularised-leader updates
+have fitted.
 """
 
 from __future__ import annotations
@@ -56,7 +57,8 @@ def _features(text: str | None, words: _Words) -> tuple[np.ndarray, np.ndarray]:
     codes = np.fromiter(map(words.__getitem__, split), np.int64, len(split))
     core, edge = codes >> 31, codes & 0x7FFFFFFF
     pairs = (edge[:-1] * 31 + edge[1:]) * 0x9E3779B1 >> 7
-    every = np.concatenate([core * 2, edge * 2 + 1, pairs]) % (BUCKETS - 1) + 1
+    neighbours = (core[:-1] * 0x9E3779B1 + core[1:]) * 0x85EBCA6B >> 13
+    every = np.concatenate([core * 2, edge * 2 + 1, pairs, neighbours]) % (BUCKETS - 1) + 1
     index, count = np.unique(every, return_counts=True)
     value = np.log1p(count)
     value /= max(1e-9, np.sqrt((value**2).sum()))

@@ -300,3 +300,9 @@ def test_whole_licence_files_and_long_notices_are_named(spark):
 
 def test_item_that_starts_at_the_end_of_a_text():
     assert contamination.banded_edits(b"a passage much longer than its region", b"a pass", 3) is None
+
+
+def test_quality_features_depend_on_word_order():
+    words = quality._Words()
+    one, other = (set(quality._features(t, words)[0].tolist()) for t in ("red fish swim far", "far fish red swim"))
+    assert one != other and len(one & other) >= 5  # the words themselves are the same
