@@ -1,7 +1,7 @@
 """Running totals per key that stay small for busy keys.
 
 Rows are summed per key and hour, and the totals before an hour come from a window over the key's
-hours: a calendar, not its rows.  Only the seconds inside one hour are ordered in one group.
+hours: a calendar, not its rows.  Only the rows inside one hour are ordered in one group.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ HOUR = 3_600
 def running_totals(rows: DataFrame, key: str, at: str, measures: Sequence[str]) -> DataFrame:
     """Replace each measure by its sum over the key's rows up to and including the second ``at``.
 
-    ``rows`` should hold few rows per key and second.  A row with zero measures reads the totals at
+    A key's rows of one hour are sorted together, on disk if they are many.  A row with zero measures reads the totals at
     any other moment.  Rows with a null key are left out.
     """
     hourly = rows.withColumn("__hour", F.floor(F.col(at) / HOUR).cast("long"))

@@ -1,7 +1,7 @@
 """What an account's or customer's time line shows: incidents, split payments, impossible journeys, statements.
 
 A busy key may hold a large part of all rows, so none of these orders a key's rows in one group.
-Windows run over summaries per span of time, whose number the calendar bounds.
+Windows run over summaries per span of time, whose number the calendar bounds, or over the rows of one hour.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import epoch_seconds, is_finite, money_sum
 from ledgerlens.operators.running import running_totals
+from ledgerlens.session import materialize
 
 MONEY = "decimal(28,2)"
 PAYMENT = ["transaction_id", "timestamp", "account_from", "account_to", "amount"]
@@ -122,10 +123,11 @@ def account_statements(landed: DataFrame) -> DataFrame:
         F.struct(F.col("account_from").alias("account"), F.col("account_to").alias("counterparty"), (-F.col("amount")).alias("moved")),
         F.struct(F.col("account_to").alias("account"), F.col("account_from").alias("counterparty"), F.col("amount").alias("moved")),
     )
-    lines = latest.where("latest.paid").select("transaction_id", "timestamp", epoch_seconds("timestamp").alias("at"), F.inline(sides))
-    per_second = lines.groupBy("account", "at").agg(F.sum(F.col("moved").cast(MONEY)).alias("balance"))
-    balances = running_totals(per_second, "account", "at", ["balance"])
-    return lines.join(balances, ["account", "at"]).select(
+    # Both the hourly totals and the lines themselves read the payments, so those are settled and stored once.
+    paid = materialize(latest.where("latest.paid").select(*PAYMENT), "payments")
+    lines = paid.select("transaction_id", "timestamp", epoch_seconds("timestamp").alias("at"), F.inline(sides))
+    lines = lines.withColumn("balance", F.col("moved").cast(MONEY))
+    return running_totals(lines, "account", "at", ["balance"]).select(
         "account", F.trunc("timestamp", "month").alias("month"), "timestamp", "transaction_id", "counterparty",
         F.col("moved").alias("amount"), F.col("balance").cast("double").alias("balance"),
     )

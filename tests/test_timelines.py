@@ -72,6 +72,15 @@ def test_statements_follow_the_latest_landing(spark):
     assert got == [("A", 2, -10.1, -10.1), ("A", 3, 0.2, -9.9), ("B", 2, 10.1, 10.1), ("B", 3, -0.2, 9.9)]
 
 
+def test_statements_settle_the_landed_rows_once(spark, tmp_path):
+    landed = str(tmp_path / "landed")
+    row = (*raw_row(1, ts=at(0), account="A", to="B"), START)
+    spark.createDataFrame([row], StructType([*RAW.fields, StructField("landed_at", TimestampType())])).write.parquet(landed)
+    lines = timelines.account_statements(clean(spark.read.parquet(landed), keep=["landed_at"]))
+    assert lines.count() == 2
+    assert not [path for path in lines.inputFiles() if landed in path]
+
+
 def test_incidents_split_after_the_gap(spark):
     flagged = spark.createDataFrame(
         [(i, f"T{i % 5}", START + dt.timedelta(seconds=s) if s is not None else None, "A", f"P{i % 2}", 2.5, True, reason)
