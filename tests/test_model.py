@@ -3,6 +3,7 @@
 import datetime as dt
 import tempfile
 
+import pytest
 from compare import data_dir
 from pyspark.sql import functions as F
 
@@ -46,3 +47,19 @@ def test_account_risk_rolls_up_scores_and_flags(spark):
     assert (totals[0], totals[1]) == (summary["total"], summary["flagged"])
     bad = risk.where((F.col("mean_score") > F.col("max_score") + 1e-12) | (F.col("max_score") > 1) | (F.col("mean_score") < 0))
     assert bad.isEmpty()
+
+
+def test_model_reads_stored_rows_instead_of_flagging_them_again(spark, monkeypatch):
+    class Stop(Exception):
+        pass
+
+    def features(scored, *_):
+        read.extend(scored.inputFiles())
+        raise Stop
+
+    read = []
+    with monkeypatch.context() as patched:
+        patched.setattr(model, "transaction_features", features)
+        with pytest.raises(Stop):
+            q.fraud_score_model(spark, data_dir("sf0.001"))
+    assert read and not [path for path in read if "raw_transactions" in path]
