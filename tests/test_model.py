@@ -40,6 +40,7 @@ def test_account_risk_rolls_up_scores_and_flags(spark):
 
     root = data_dir("sf0.001")
     risk = over_tables.account_risk_scores(spark, root)
+    assert not [path for path in risk.inputFiles() if "raw_transactions" in path]
     flagged = q._flagged(spark, root)
     assert risk.count() == flagged.select("account_from").distinct().count()
     totals = risk.agg(F.sum("transactions"), F.sum("flagged")).first()
