@@ -153,7 +153,9 @@ def star_join(fact: DataFrame, dates: DataFrame, customers: DataFrame, accounts:
 
     Left joins keep every fact row.  Dimensions are keyed uniquely, so no join
     multiplies rows; adaptive execution broadcasts the small ones and splits
-    skewed partitions of a hot account on the large ones.
+    skewed partitions of a hot account on the large ones.  A join with a large
+    dimension shuffles all rows, so the dimensions that add most to a row come
+    last; dates are a calendar and are always broadcast.
     """
     d = dates.select(F.col("date_id").alias("__date_id"), "day_of_week", "is_weekend", "is_holiday")
     c = customers.select(
@@ -174,10 +176,10 @@ def star_join(fact: DataFrame, dates: DataFrame, customers: DataFrame, accounts:
         F.col("currency").alias("to_currency"),
     )
     out = (
-        fact.join(d, F.col("date_id") == F.col("__date_id"), "left")
+        fact.join(dst, F.col("account_to") == F.col("__to_id"), "left")
         .join(c, F.col("customer_id") == F.col("__customer_id"), "left")
         .join(src, F.col("account_from") == F.col("__from_id"), "left")
-        .join(dst, F.col("account_to") == F.col("__to_id"), "left")
+        .join(F.broadcast(d), F.col("date_id") == F.col("__date_id"), "left")
     )
     return out.select(
         "transaction_id",
