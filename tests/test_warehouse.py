@@ -4,8 +4,10 @@ import datetime as dt
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 from rows import raw_df, raw_row
 
+from ledgerlens.operators import reports
 from ledgerlens.operators.cleaning import clean
 from ledgerlens.operators.fraud import flag_fraud
 from ledgerlens.plans import warehouse_loads
@@ -114,3 +116,25 @@ def test_history_intervals_match_a_plain_window(spark):
             F.lead("updated_at").over(Window.partitionBy("customer_id").orderBy("updated_at")).alias("valid_to"),
         )
         assert sorted(map(tuple, got.collect())) == sorted(map(tuple, plain.collect()))
+
+
+def test_loads_compute_their_input_once(spark, tmp_path):
+    db = catalog.new_warehouse(spark, str(tmp_path / "warehouse"))
+    seen = spark.sparkContext.accumulator(0)
+
+    def note(value):
+        seen.add(1)
+        return value
+
+    def counted(df, column):
+        kind = df.schema[column].dataType
+        return df.withColumn(column, F.udf(note, kind).asNondeterministic()(column))
+
+    day = dt.datetime(2025, 2, 10)
+    profiles = spark.createDataFrame([profile("C1", "gold", day), profile("C2", "basic", day)], PROFILE)
+    stored = warehouse_loads.load_dim_customers(spark, db, counted(profiles, "customer_id"))
+    assert stored.count() == 2 and seen.value == 2
+
+    seen.value = 0
+    summary = reports.load_daily_summary(flag_fraud(clean(raw_df(spark, [raw_row(1)]))))
+    assert warehouse_loads.load_daily_summary(spark, db, counted(summary, "summary_date")).count() == 1 and seen.value == 1
